@@ -1,0 +1,66 @@
+"""One-pass frequent items with a mergeable Misra-Gries summary.
+
+Each input partition keeps at most ``k`` counters (Misra and Gries, 1982),
+updated batch by batch with the mergeable-summary rule of Agarwal et al.,
+"Mergeable Summaries" (PODS 2012): add counters, then subtract the
+(k+1)-th largest value and drop the counters that fall to zero or below.
+A partition of ``n_p`` rows undercounts any item by at most ``n_p/(k+1)``,
+so summing the partition summaries undercounts by at most ``N/(k+1)``
+overall. Memory per task is bounded by ``k`` whatever the data size, and
+only the small summaries are shuffled.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from wellflow.operators.shipping import ship_by_value
+
+_TOTAL = "_total"
+
+
+def _summarize(k: int, item_col: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        n = 0
+        for b in batches:
+            vals = b[item_col].dropna()
+            n += len(b)
+            counters = counters.add(vals.value_counts(), fill_value=0).astype("int64")
+            if len(counters) > k:
+                cut = counters.nlargest(k + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        out = pd.DataFrame({"item": counters.index.astype("int64"), "count": counters.values,
+                            "is_total": 0})
+        total = pd.DataFrame({"item": [0], "count": [n], "is_total": [1]})
+        yield pd.concat([out, total], ignore_index=True).astype("int64")
+    return run
+
+
+def frequent_items(df: DataFrame, item_col: str, support: float, error: float) -> DataFrame:
+    """Items whose share of rows may reach ``support``, with estimated counts.
+
+    Returns ``(item, approx_count, total)``. Every item with count
+    ``>= support * N`` is returned; each estimate is at most ``error * N``
+    below the true count and never above it, and items are kept when their
+    estimate reaches ``(support - error) * N``.
+    """
+    k = int(1.0 / error)
+    schema = StructType([StructField("item", LongType()), StructField("count", LongType()),
+                         StructField("is_total", LongType())])
+    parts = df.select(F.col(item_col).cast("long").alias(item_col)).mapInPandas(
+        _summarize(k, item_col), schema)
+    merged = parts.groupBy("is_total", "item").agg(F.sum("count").alias("count"))
+    total = merged.where("is_total = 1").agg(F.sum("count").alias("total"))
+    items = merged.where("is_total = 0").select("item", F.col("count").alias("approx_count"))
+    # The total is a single row, so it is broadcast to the item summaries.
+    return (items.withColumn("_g", F.lit(0))
+            .join(F.broadcast(total.withColumn("_g", F.lit(0))), "_g").drop("_g")
+            .where(F.col("approx_count") >= (support - error) * F.col("total")))
+
+ship_by_value(__name__)
