@@ -28,16 +28,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return out.select(*keys, *[F.col("_latest")[c].alias(c) for c in order + rest]).select(*df.columns)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet dataset has been committed at ``path``.
+
+    Writes with dynamic partition overwrite stage their files and move them
+    into place on commit, and leave no ``_SUCCESS`` marker, so the folder's
+    existence is the test.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a completed Parquet dataset is at ``path``."""
-    return _exists(spark, path)
+    return p.getFileSystem(conf).exists(p)
 
 
 def merge_latest(spark: SparkSession, batch: DataFrame, target: str, keys: Sequence[str],
