@@ -19,9 +19,9 @@ def number_runs(df: DataFrame, group: Sequence[str], order: Sequence[str], value
     """Adds ``run_col``: the 1-based number of the run each row belongs to."""
     w = Window.partitionBy(*group).orderBy(*order)
     prev = F.lag(F.col(value)).over(w)
-    start = F.when(prev.isNull() | ~prev.eqNullSafe(F.col(value)), 1).otherwise(0)
     first = F.row_number().over(w) == 1
-    starts = F.when(first, 1).otherwise(start)
+    # Nulls compare equal, so a stretch of missing values is one run.
+    starts = F.when(first, 1).when(prev.eqNullSafe(F.col(value)), 0).otherwise(1)
     return (df.withColumn("_start", starts)
             .withColumn(run_col, F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
             .drop("_start"))
