@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from wellflow.operators import reports as R
 from wellflow.operators.latest import table_exists
@@ -195,21 +195,45 @@ def stage_json_by_source(rows: DataFrame, path: str) -> None:
     rows.repartition("source_file").write.mode("overwrite").partitionBy("source_file").json(path)
 
 
+def read_json_arrays(spark: SparkSession, path: str, schema: StructType, glob: str) -> DataFrame:
+    """Files holding one JSON array of records, read with a fixed schema.
+
+    Each file is parsed whole with every field as text first; a file that is
+    not a complete array, or has any value that does not fit its field's
+    type, yields no rows at all. Validating the whole record set of a file
+    this way does not depend on which columns a later query reads.
+    """
+    text_schema = ArrayType(StructType([StructField(f.name, StringType()) for f in schema.fields]))
+    files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+             .text(path, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("source_file"),
+                     F.from_json("value", text_schema).alias("records")))
+
+    def fits(rec):
+        ok = None
+        for f in schema.fields:
+            if isinstance(f.dataType, StringType):
+                continue
+            t = rec[f.name].isNull() | rec[f.name].try_cast(f.dataType).isNotNull()
+            ok = t if ok is None else ok & t
+        return ok if ok is not None else F.lit(True)
+    valid = files.where(F.col("records").isNotNull() & F.forall("records", fits))
+    rec = valid.select("source_file", F.explode("records").alias("r"))
+    return rec.select(*[F.col("r")[f.name].cast(f.dataType).alias(f.name) for f in schema.fields], "source_file")
+
+
 def read_staged_json(spark: SparkSession, path: str, schema: StructType = LEASE_SCHEMA,
                      array_glob: str = "lease*.json") -> DataFrame:
     """Staged rows read back with a fixed schema, plus ``source_file``.
 
     JSON Lines part files come from ``stage_json_by_source``; files holding one
-    JSON array (named by ``array_glob``) are read whole, and an array that is
-    truncated or has a wrongly typed value is dropped whole.
+    JSON array (named by ``array_glob``) are read too, each one whole or not
+    at all (see ``read_json_arrays``).
     """
-    lines = (spark.read.schema(schema).option("mode", "PERMISSIVE")
-             .option("pathGlobFilter", "part-*.json").json(path))
-    arrays = (spark.read.schema(schema).option("multiLine", "true").option("mode", "DROPMALFORMED")
-              .option("recursiveFileLookup", "true").option("pathGlobFilter", array_glob).json(path)
-              .withColumn("source_file", F.col("_metadata.file_path")))
-    return lines.select(*schema.fieldNames(), "source_file").unionByName(
-        arrays.select(*schema.fieldNames(), "source_file"))
+    lines = (spark.read.schema(schema).option("mode", "PERMISSIVE").option("basePath", path)
+             .option("pathGlobFilter", "part-*.json").json(f"{path}/source_file=*"))
+    arrays = read_json_arrays(spark, path, schema, array_glob)
+    return lines.select(*schema.fieldNames(), "source_file").unionByName(arrays)
 
 
 def report_json_staging(spark: SparkSession, data_dir: str) -> DataFrame:
