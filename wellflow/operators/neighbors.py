@@ -6,8 +6,9 @@ its k nearest candidates. A point is resolved when it has k candidates and
 the k-th lies strictly closer than the nearest edge of the block, because no
 point outside the block can then be nearer. Unresolved points go to the next
 round with cells four times wider; in the last round one block covers the
-whole globe, so the answer is always exact. Only the few sparse points that
-survive the fine rounds see the coarse ones.
+whole globe, so the answer is always exact. The first width comes from the
+points' average density, and only the few sparse points that survive the
+fine rounds see the coarse ones.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0088
-DEFAULT_CELL_SIZES = (0.02, 0.08, 0.32, 1.28, 5.12, 20.48)
+GROWTH = 4.0
+MIN_CELL = 0.001
 
 
 def haversine_km(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_KM):
@@ -42,22 +44,56 @@ def _safe_radius_km(lat, lon, cell: float, radius: float):
     return F.least(ns_km, ew_km)
 
 
+def first_cell_size(pts: DataFrame, k: int) -> float:
+    """A cell width at which a 3x3 block holds about 4k points at the average density.
+
+    Computed from one aggregate over the points (count and bounding box).
+    """
+    st = pts.agg(F.count(F.lit(1)).alias("n"), F.min("lat").alias("a"), F.max("lat").alias("b"),
+                 F.min("lon").alias("c"), F.max("lon").alias("d")).first()
+    if not st["n"]:
+        return 1.0
+    area = max((st["b"] - st["a"]) * (st["d"] - st["c"]), MIN_CELL ** 2)
+    return max(MIN_CELL, (area * 4.0 * k / (9.0 * st["n"])) ** 0.5)
+
+
 def k_nearest(points: DataFrame, k: int = 3, id_col: str = "id", lat_col: str = "lat",
-              lon_col: str = "lon", cell_sizes=DEFAULT_CELL_SIZES,
-              radius: float = EARTH_RADIUS_KM) -> DataFrame:
+              lon_col: str = "lon", cell_sizes=None, radius: float = EARTH_RADIUS_KM) -> DataFrame:
     """For each point, its ``k`` nearest other points; ties go to the smaller id.
 
     ``points`` holds one row per id. Returns ``(id, rank, neighbor_id,
     distance_km)`` with ranks 1..k (fewer when fewer other points exist).
     """
+    # Every round reads the points again, so they are materialised once.
     pts = points.select(F.col(id_col).alias("id"), F.col(lat_col).cast("double").alias("lat"),
-                        F.col(lon_col).cast("double").alias("lon"))
-    pending = pts
-    results = []
+                        F.col(lon_col).cast("double").alias("lon")).checkpoint()
+    # Wells on one pad share coordinates. For a location holding more than k
+    # points, each point's k nearest are the location's smallest other ids at
+    # distance 0; and no query can use more than the k smallest ids of any one
+    # location. Both come from a per-location top-(k+1), which Spark limits per
+    # input partition before the shuffle, so a crowded pad costs linear work.
+    by_loc = Window.partitionBy("lat", "lon").orderBy("id")
+    top_loc = pts.withColumn("loc_rank", F.row_number().over(by_loc)).where(F.col("loc_rank") <= k + 1)
+    crowded = (top_loc.where(F.col("loc_rank") == k + 1).select("lat", "lon").checkpoint())
+    co_located = (pts.join(crowded, ["lat", "lon"], "left_semi").alias("q")
+                  .join(top_loc.alias("n"), ["lat", "lon"])
+                  .where(F.col("q.id") != F.col("n.id"))
+                  .select(F.col("q.id").alias("id"), F.col("n.id").alias("neighbor_id"),
+                          F.lit(0.0).alias("distance_km")))
+    near = (co_located.withColumn("rank", F.row_number().over(
+        Window.partitionBy("id").orderBy("neighbor_id"))).where(F.col("rank") <= k))
+    results = [near.select("id", "rank", "neighbor_id", "distance_km")]
+    pending = pts.join(crowded, ["lat", "lon"], "left_anti")
+    data_pts = top_loc.where(F.col("loc_rank") <= k).drop("loc_rank").checkpoint()
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
                         for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
     # The last width makes one 3x3 block cover the whole globe, so every point left
     # after the fine rounds is settled there.
+    if cell_sizes is None:
+        cell_sizes, c = [], first_cell_size(pts, k)
+        while c < 90.0:
+            cell_sizes.append(c)
+            c *= GROWTH
     sizes = list(cell_sizes) + [360.0]
     for i, cell in enumerate(sizes):
         last = i == len(sizes) - 1
@@ -67,7 +103,7 @@ def k_nearest(points: DataFrame, k: int = 3, id_col: str = "id", lat_col: str =
                  .select("qid", "qlat", "qlon",
                          (F.floor(F.col("qlat") / cell) + F.col("o.dy")).alias("cy"),
                          (F.floor(F.col("qlon") / cell) + F.col("o.dx")).alias("cx")))
-        data = pts.select(F.floor(F.col("lat") / cell).alias("cy"),
+        data = data_pts.select(F.floor(F.col("lat") / cell).alias("cy"),
                           F.floor(F.col("lon") / cell).alias("cx"), "id", "lat", "lon")
         pairs = (query.join(data, ["cy", "cx"])
                  .where(F.col("qid") != F.col("id"))
