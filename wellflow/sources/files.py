@@ -34,10 +34,15 @@ def scan_glob(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Many same-layout files as one table; names come from the headers.
 
     A file whose header lists the columns in another order is an error
-    instead of being read by position.
+    instead of being read by position: the names are taken from the headers
+    once, then every file's header is checked against them while reading.
+    Column pruning is off for this read, so the check also runs for queries
+    that need no columns, such as a row count.
     """
+    names = scan_csv(spark, path, sep=sep).columns
     return (spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false")
-            .csv(path, header=True, sep=sep, inferSchema=False))
+            .option("columnPruning", "false")
+            .csv(path, header=True, sep=sep, schema=text_schema(names)))
 
 
 def scan_headerless(spark: SparkSession, path: str, names: Sequence[str], sep: str = ",") -> DataFrame:
