@@ -5,8 +5,8 @@ Uses the alternating large-star / small-star rounds of Kiveris et al.,
 O(log^2 n) rounds whatever the graph's diameter. Each round is a grouped
 minimum and a join; a hub node with many edges is handled by the join's
 skew splitting rather than by one task holding its whole neighbourhood.
-Lineage is cut each round with a reliable checkpoint in the shared
-checkpoint folder.
+Each round's edges are written to the shared checkpoint folder, which cuts
+the lineage between rounds.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellflow.session import materialize
+
 
 def _both_ways(e: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -44,12 +46,12 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
     ``edges`` has string or numeric columns ``src`` and ``dst``; ``nodes``
     (column ``node``) adds isolated nodes, which form their own components.
     """
-    e = (edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-         .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-         .distinct().checkpoint())
+    e = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+                    .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+                    .distinct(), "cc_edges")
     prev = None
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
+        e = materialize(_small_star(_large_star(e)), "cc_round")
         sig = e.agg(F.count(F.lit(1)).alias("n"),
                     F.sum(F.pmod(F.xxhash64("src", "dst"), F.lit(2147483647))).alias("h")).first()
         sig = (sig["n"], sig["h"])

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellflow.session import materialize
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` (nulls lowest).
@@ -50,9 +52,10 @@ def merge_latest(spark: SparkSession, batch: DataFrame, target: str, keys: Seque
     (dynamic partition overwrite), so a merge costs the size of the batch's
     partitions, not of the table. The merge is idempotent and commutative:
     re-running a batch, or applying batches in another order or grouping,
-    leaves the same table. The merged rows are checkpointed before the
-    overwrite so that the write never reads the files it replaces; a job
-    stopped midway is finished by running the same batch again.
+    leaves the same table. The merged rows are written to the shared
+    checkpoint folder before the overwrite, so the write never reads the
+    files it replaces; a job stopped midway is finished by running the same
+    batch again.
     """
     if partition_col not in keys:
         raise ValueError("the partition column must be part of the key")
@@ -61,7 +64,7 @@ def merge_latest(spark: SparkSession, batch: DataFrame, target: str, keys: Seque
         touched = batch.select(partition_col).distinct()
         current = spark.read.parquet(target).join(touched, partition_col, "left_semi")
         combined = current.select(*batch.columns).unionByName(combined)
-    merged = latest_per_key(combined, keys, order).checkpoint(eager=True)
+    merged = materialize(latest_per_key(combined, keys, order), "merge")
     (merged.repartition(partition_col)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wellflow.session import materialize
+
 EARTH_RADIUS_KM = 6371.0088
 GROWTH = 4.0
 MIN_CELL = 0.001
@@ -65,8 +67,8 @@ def k_nearest(points: DataFrame, k: int = 3, id_col: str = "id", lat_col: str =
     distance_km)`` with ranks 1..k (fewer when fewer other points exist).
     """
     # Every round reads the points again, so they are materialised once.
-    pts = points.select(F.col(id_col).alias("id"), F.col(lat_col).cast("double").alias("lat"),
-                        F.col(lon_col).cast("double").alias("lon")).checkpoint()
+    pts = materialize(points.select(F.col(id_col).alias("id"), F.col(lat_col).cast("double").alias("lat"),
+                                    F.col(lon_col).cast("double").alias("lon")), "knn_points")
     # Wells on one pad share coordinates. For a location holding more than k
     # points, each point's k nearest are the location's smallest other ids at
     # distance 0; and no query can use more than the k smallest ids of any one
@@ -74,7 +76,7 @@ def k_nearest(points: DataFrame, k: int = 3, id_col: str = "id", lat_col: str =
     # input partition before the shuffle, so a crowded pad costs linear work.
     by_loc = Window.partitionBy("lat", "lon").orderBy("id")
     top_loc = pts.withColumn("loc_rank", F.row_number().over(by_loc)).where(F.col("loc_rank") <= k + 1)
-    crowded = (top_loc.where(F.col("loc_rank") == k + 1).select("lat", "lon").checkpoint())
+    crowded = materialize(top_loc.where(F.col("loc_rank") == k + 1).select("lat", "lon"), "knn_crowded")
     co_located = (pts.join(crowded, ["lat", "lon"], "left_semi").alias("q")
                   .join(top_loc.alias("n"), ["lat", "lon"])
                   .where(F.col("q.id") != F.col("n.id"))
@@ -84,7 +86,7 @@ def k_nearest(points: DataFrame, k: int = 3, id_col: str = "id", lat_col: str =
         Window.partitionBy("id").orderBy("neighbor_id"))).where(F.col("rank") <= k))
     results = [near.select("id", "rank", "neighbor_id", "distance_km")]
     pending = pts.join(crowded, ["lat", "lon"], "left_anti")
-    data_pts = top_loc.where(F.col("loc_rank") <= k).drop("loc_rank").checkpoint()
+    data_pts = materialize(top_loc.where(F.col("loc_rank") <= k).drop("loc_rank"), "knn_data")
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
                         for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
     # The last width makes one 3x3 block cover the whole globe, so every point left
@@ -117,11 +119,11 @@ def k_nearest(points: DataFrame, k: int = 3, id_col: str = "id", lat_col: str =
             results.append(top.select(F.col("qid").alias("id"), "rank", "neighbor_id", "distance_km"))
             break
         safe = _safe_radius_km(F.col("qlat"), F.col("qlon"), cell, radius)
-        top = top.withColumn("resolved", (F.col("found") >= k) & (F.col("kth") < safe)).checkpoint()
+        top = materialize(top.withColumn("resolved", (F.col("found") >= k) & (F.col("kth") < safe)), "knn_round")
         results.append(top.where("resolved").select(F.col("qid").alias("id"), "rank", "neighbor_id",
                                                      "distance_km"))
         resolved_ids = top.where("resolved").select(F.col("qid").alias("id")).distinct()
-        pending = pending.join(resolved_ids, "id", "left_anti").checkpoint()
+        pending = materialize(pending.join(resolved_ids, "id", "left_anti"), "knn_pending")
         if pending.isEmpty():
             break
     out = results[0]

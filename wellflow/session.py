@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -53,3 +53,16 @@ def warehouse_database(spark: SparkSession, name: str, location: str) -> str:
     """Creates (if needed) a database whose managed tables live under ``location``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Writes ``df`` once as Parquet under the shared checkpoint folder and reads it back.
+
+    This cuts the lineage the way a reliable checkpoint does, so a lost
+    executor never forces a rerun of the plan behind it, but in a single
+    columnar write instead of computing the plan a second time.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
