@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+
+import pytest
 import random
 from collections import Counter
 
@@ -121,3 +123,22 @@ def test_merge_latest_is_idempotent_and_order_free(spark, scratch_dir):
     c = run(f"{scratch_dir}/c", [df])
     assert a == b == c
     assert all(v == 2 for _, _, v in a) and len(a) == 4
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_well_lease_unit_groups_match_union_find(spark, data_root, sample):
+    import pandas as pd
+    from wellflow.plans.montana import well_lease_unit_groups
+    mt = pd.read_parquet(f"{data_root}/{sample}/mt_well_production.parquet", columns=["API_WELLNO", "Lease_Unit"])
+
+    def ok(s):
+        return s.notna() & (s.fillna("").str.strip() != "")
+    wells = sorted(set(mt.loc[ok(mt.API_WELLNO), "API_WELLNO"]))
+    pairs = mt[ok(mt.API_WELLNO) & ok(mt.Lease_Unit)].drop_duplicates()
+    nodes = [f"1{w}" for w in wells] + [f"0{u}" for u in set(pairs.Lease_Unit)]
+    comp = _components([(f"1{a}", f"0{b}") for a, b in pairs.itertuples(index=False)], nodes)
+    sizes = Counter(comp[f"1{w}"] for w in wells)
+    want = {w: (comp[f"1{w}"][1:] if comp[f"1{w}"].startswith("0") else None, sizes[comp[f"1{w}"]])
+            for w in wells}
+    got = {r.API_WELLNO: (r.group_id, r.group_wells) for r in well_lease_unit_groups(spark, f"{data_root}/{sample}").collect()}
+    assert got == want

@@ -52,10 +52,16 @@ def base_name(c: Column) -> Column:
 
 
 def latest_versions(report_files: DataFrame) -> DataFrame:
-    """The latest delivery (greatest ``loaded_at``) of each report path."""
-    return (report_files.groupBy("source_file")
-            .agg(F.max(F.struct("loaded_at", "body")).alias("v"))
-            .select("source_file", "v.loaded_at", "v.body"))
+    """The latest delivery (greatest ``loaded_at``) of each report path.
+
+    Only (path, load time) pairs are shuffled to find each path's latest
+    delivery; the file texts stay where they were read and are kept by a
+    semi-join, which adaptive execution broadcasts when the key list is small.
+    A path has one delivery per load time.
+    """
+    latest = report_files.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
+    return (report_files.join(latest, ["source_file", "loaded_at"], "left_semi")
+            .select("source_file", "loaded_at", "body"))
 
 
 def of_kind(files: DataFrame, kind: ReportKind) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from wellflow.operators.shipping import ship_by_value
+from wellflow.session import materialize
 
 _TOTAL = "_total"
 
@@ -55,12 +56,12 @@ def frequent_items(df: DataFrame, item_col: str, support: float, error: float) -
                          StructField("is_total", LongType())])
     parts = df.select(F.col(item_col).cast("long").alias(item_col)).mapInPandas(
         _summarize(k, item_col), schema)
-    merged = parts.groupBy("is_total", "item").agg(F.sum("count").alias("count"))
-    total = merged.where("is_total = 1").agg(F.sum("count").alias("total"))
-    items = merged.where("is_total = 0").select("item", F.col("count").alias("approx_count"))
-    # The total is a single row, so it is broadcast to the item summaries.
-    return (items.withColumn("_g", F.lit(0))
-            .join(F.broadcast(total.withColumn("_g", F.lit(0))), "_g").drop("_g")
+    # The summaries are small; they are written once, so the data pass is not repeated.
+    merged = materialize(parts.groupBy("is_total", "item").agg(F.sum("count").alias("count")), "frequent_items")
+    total = merged.where("is_total = 1").select(F.sum("count")).scalar()
+    return (merged.where("is_total = 0")
+            .select("item", F.col("count").alias("approx_count"), total.alias("total"))
             .where(F.col("approx_count") >= (support - error) * F.col("total")))
 
+
 ship_by_value(__name__)

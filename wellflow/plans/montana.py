@@ -145,10 +145,9 @@ def well_lease_unit_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def well_lease_unit_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wells and lease units linked through shared production reports, as groups."""
     mt = _mt(spark, data_dir)
-    wells = mt.where(~is_blank("API_WELLNO") & (F.col("API_WELLNO") != "")).select("API_WELLNO").distinct()
+    wells = mt.where(~is_blank("API_WELLNO")).select("API_WELLNO").distinct()
     # Units sort before wells ("0" < "1"), so a component's smallest node is its smallest unit.
-    edges = (mt.where((F.col("API_WELLNO") != "") & F.col("API_WELLNO").isNotNull()
-                      & (F.col("Lease_Unit") != "") & F.col("Lease_Unit").isNotNull())
+    edges = (mt.where(~is_blank("API_WELLNO") & ~is_blank("Lease_Unit"))
              .select(F.concat(F.lit("1"), "API_WELLNO").alias("src"),
                      F.concat(F.lit("0"), "Lease_Unit").alias("dst")).distinct())
     nodes = wells.select(F.concat(F.lit("1"), "API_WELLNO").alias("node"))
