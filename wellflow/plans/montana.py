@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wellflow.functions import date_from_mdy, digits_long, is_blank, month_from_mdy, normalize_api
+from wellflow.functions import digits_long, is_blank, month_from_mdy, normalize_api
 from wellflow.operators.components import connected_components
 from wellflow.operators.runs import number_runs
 from wellflow.plans.production import mt_latest_versions
@@ -26,10 +26,17 @@ def _mt(spark, data_dir):
 
 
 def lease_unit_months(lease: DataFrame) -> DataFrame:
-    """Lease-unit oil per (Lease_Unit, month): exact repeats once, other rows summed."""
-    return (lease.where(~is_blank("Lease_Unit") & date_from_mdy("Rpt_Date").isNotNull())
-            .dropDuplicates()
-            .groupBy("Lease_Unit", month_from_mdy("Rpt_Date").alias("month"))
+    """Lease-unit oil per (Lease_Unit, month): exact repeats once, other rows summed.
+
+    Rows are hash-partitioned once on (unit, month); removing repeats and
+    summing both group by keys containing those two, so neither shuffles again.
+    """
+    rows = (lease.where(~is_blank("Lease_Unit"))
+            .withColumn("month", month_from_mdy("Rpt_Date"))
+            .where(F.col("month").isNotNull())
+            .repartition("Lease_Unit", "month"))
+    return (rows.dropDuplicates(lease.columns + ["month"])
+            .groupBy("Lease_Unit", "month")
             .agg(F.sum(digits_long("Oil_Prod")).alias("lease_oil_bbl")))
 
 
