@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from wellflow.plans import warehouse
 from wellflow.sinks.tables import CSV_READ_OPTIONS, sink_csv

@@ -6,7 +6,6 @@ from __future__ import annotations
 from collections import Counter
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from wellflow.plans import montana, production, reports
 from wellflow.streaming import jobs
