@@ -5,10 +5,10 @@ every unresolved point with the points of its 3x3 block of cells and keeps
 its k nearest candidates. A point is resolved when it has k candidates and
 the k-th lies strictly closer than the nearest edge of the block, because no
 point outside the block can then be nearer. Unresolved points go to the next
-round with cells four times wider; in the last round one block covers the
-whole globe, so the answer is always exact. The first width comes from the
-points' average density, and only the few sparse points that survive the
-fine rounds see the coarse ones.
+round with wider cells; in the last round one block covers the whole globe,
+so the answer is always exact. The widths come from the points' density (a
+narrower first round when some cell is much denser than average), and only
+the few sparse points that survive the fine rounds see the coarse ones.
 """
 
 from __future__ import annotations
@@ -46,17 +46,33 @@ def _safe_radius_km(lat, lon, cell: float, radius: float):
     return F.least(ns_km, ew_km)
 
 
-def first_cell_size(pts: DataFrame, k: int) -> float:
-    """A cell width at which a 3x3 block holds about 4k points at the average density.
+def cell_sizes_for(pts: DataFrame, k: int) -> list[float]:
+    """Cell widths for the rounds, from the points' density.
 
-    Computed from one aggregate over the points (count and bounding box).
+    The average width gives 4k points per 3x3 block at the average density.
+    When the densest such cell holds more, the first round uses a width
+    shrunk by the square root of that excess, so a packed field is searched
+    with small cells; the next round goes straight back to the average width
+    and later ones grow four times each. Two aggregates over the points; only
+    numbers come back.
     """
     st = pts.agg(F.count(F.lit(1)).alias("n"), F.min("lat").alias("a"), F.max("lat").alias("b"),
                  F.min("lon").alias("c"), F.max("lon").alias("d")).first()
     if not st["n"]:
-        return 1.0
+        return [1.0]
     area = max((st["b"] - st["a"]) * (st["d"] - st["c"]), MIN_CELL ** 2)
-    return max(MIN_CELL, (area * 4.0 * k / (9.0 * st["n"])) ** 0.5)
+    avg = max(MIN_CELL, (area * 4.0 * k / (9.0 * st["n"])) ** 0.5)
+    densest = (pts.groupBy(F.floor(F.col("lat") / avg), F.floor(F.col("lon") / avg))
+               .agg(F.count(F.lit(1)).alias("m")).agg(F.max("m")).first()[0])
+    target = 4.0 * k
+    sizes = []
+    if densest and densest > target:
+        sizes.append(max(MIN_CELL, avg * (target / densest) ** 0.5))
+    c = avg
+    while c < 90.0:
+        sizes.append(c)
+        c *= GROWTH
+    return sizes
 
 
 def k_nearest(points: DataFrame, k: int = 3, id_col: str = "id", lat_col: str = "lat",
@@ -92,10 +108,7 @@ def k_nearest(points: DataFrame, k: int = 3, id_col: str = "id", lat_col: str =
     # The last width makes one 3x3 block cover the whole globe, so every point left
     # after the fine rounds is settled there.
     if cell_sizes is None:
-        cell_sizes, c = [], first_cell_size(pts, k)
-        while c < 90.0:
-            cell_sizes.append(c)
-            c *= GROWTH
+        cell_sizes = cell_sizes_for(data_pts, k)
     sizes = list(cell_sizes) + [360.0]
     for i, cell in enumerate(sizes):
         last = i == len(sizes) - 1
