@@ -74,6 +74,21 @@ def test_k_nearest_matches_brute_force(spark):
             assert nb == b and abs(dist - d) < 1e-6
 
 
+def test_k_nearest_with_a_dense_field(spark):
+    from wellflow.operators.neighbors import cell_sizes_for
+    rng = random.Random(9)
+    # Invented wells: a dense field of distinct locations and a sparse spread around it.
+    pts = {f"d{i:04d}": (47.0 + rng.random() * 0.02, -103.0 + rng.random() * 0.02) for i in range(250)}
+    pts.update({f"s{i:04d}": (44 + rng.random() * 5, -110 + rng.random() * 10) for i in range(60)})
+    df = spark.createDataFrame([(k, v[0], v[1]) for k, v in pts.items()], "id string, lat double, lon double")
+    sizes = cell_sizes_for(df, 3)
+    assert sizes[0] < sizes[1] / 4
+    got = {(r.id, r.rank): r.neighbor_id for r in k_nearest(df, k=3).collect()}
+    for a, pa in pts.items():
+        ranked = sorted((_haversine(pa, pb), b) for b, pb in pts.items() if b != a)[:3]
+        assert [got[(a, i)] for i in (1, 2, 3)] == [b for _, b in ranked]
+
+
 def test_number_runs(spark):
     rows = [("L1", 1, "A"), ("L1", 2, "A"), ("L1", 5, "B"), ("L1", 7, "A"), ("L2", 1, None), ("L2", 2, None)]
     df = spark.createDataFrame(rows, "k string, t int, v string")
