@@ -28,7 +28,7 @@ from wellflow.functions import (
 )
 from wellflow.operators.latest import latest_per_key, merge_latest
 from wellflow.session import run_dir, warehouse_database
-from wellflow.sinks.tables import declare_csv_table, publish_table_and_csv
+from wellflow.sinks.tables import declare_csv_table, publish_table_and_csv, sink_table
 from wellflow.tables import read_table
 
 UNIFIED_COLUMNS = ["API_NO", "POOL", "DATE", "OILBBL", "WATERBBL", "GASMCF", "DAYSPRODUCED"]
@@ -160,14 +160,18 @@ def unified_production(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unified_production_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publishes accepted rows and quarantines rejected rows with a reason."""
+    """Publishes accepted rows and quarantines rejected rows with a reason.
+
+    Accepted rows go to the unified production table; rejected rows go to the
+    managed table ``north_dakota_montana_production_quarantine``.
+    """
     nd = read_table(spark, data_dir, "nd_production")
     mt = read_table(spark, data_dir, "mt_well_production")
     out = run_dir(spark, "unified_production_validation")
     publish_unified_production(spark, unify_production(nd, mt), out)
-    rejected = rejected_production(nd, mt)
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    db = warehouse_database(spark, "wellflow", f"{out}/warehouse")
+    sink_table(rejected_production(nd, mt), f"{db}.north_dakota_montana_production_quarantine")
+    return spark.table(f"{db}.north_dakota_montana_production_quarantine")
 
 
 def montana_production_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +185,6 @@ def montana_production_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def north_dakota_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """North Dakota well index and production as warehouse tables (replaced on re-run)."""
-    from wellflow.sinks.tables import sink_table
     out = run_dir(spark, "north_dakota_load")
     db = warehouse_database(spark, "wellflow_nd", f"{out}/warehouse")
     sink_table(read_table(spark, data_dir, "nd_well_index"), f"{db}.north_dakota_well_index")
