@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-import report_reference as ref
+import report_brute_force as ref
 from wellflow.operators import reports as R
 from wellflow.plans import reports as RP
 
