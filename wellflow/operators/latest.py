@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellflow.session import materialize
+from wellflow.session import staged
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -64,9 +64,9 @@ def merge_latest(spark: SparkSession, batch: DataFrame, target: str, keys: Seque
         touched = batch.select(partition_col).distinct()
         current = spark.read.parquet(target).join(touched, partition_col, "left_semi")
         combined = current.select(*batch.columns).unionByName(combined)
-    merged = materialize(latest_per_key(combined, keys, order), "merge")
-    (merged.repartition(partition_col)
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col)
-     .parquet(target))
+    with staged(latest_per_key(combined, keys, order), "merge") as merged:
+        (merged.repartition(partition_col)
+         .write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col)
+         .parquet(target))

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from wellflow.operators import reports as R
 from wellflow.operators.latest import table_exists
-from wellflow.session import materialize, run_dir
+from wellflow.session import materialize, run_dir, staged
 from wellflow.sinks.tables import sink_csv_header
 from wellflow.tables import read_table
 
@@ -114,10 +114,10 @@ def consolidate_reports(spark: SparkSession, files: DataFrame, out_dir: str) ->
     and returns rows contributed per (kind, source_file)."""
     summary = None
     for kind, df in consolidated_datasets(files).items():
-        staged = materialize(df, f"sum_{kind}")
-        cols = [c for c in staged.columns if c != "source_file"]
-        sink_csv_header(staged.select(*cols), f"{out_dir}/sum_{kind}")
-        s = staged.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")).select(
+        parsed = materialize(df, f"sum_{kind}")
+        cols = [c for c in parsed.columns if c != "source_file"]
+        sink_csv_header(parsed.select(*cols), f"{out_dir}/sum_{kind}")
+        s = parsed.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(kind).alias("kind"), "source_file", "rows")
         summary = s if summary is None else summary.unionByName(s)
     return summary
@@ -148,18 +148,18 @@ def merge_report_batch(spark: SparkSession, batch_files: DataFrame, store: str)
         latest = (latest.join(known, "source_file", "left")
                   .where(F.col("_known").isNull() | (F.col("loaded_at") > F.col("_known")))
                   .drop("_known"))
-    latest = materialize(latest, "report_batch")
-    if latest.isEmpty():
-        return
-    rows = R.lease_rows(latest).select("source_file", "loaded_at", *R.LEASE_COLUMNS)
-    (rows.repartition("source_file").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(rows_path))
-    delivered = latest.select("source_file", "loaded_at")
-    if table_exists(spark, manifest_path):
-        delivered = spark.read.parquet(manifest_path).unionByName(delivered)
-    merged = materialize(delivered.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at")),
-                         "report_manifest")
-    merged.write.mode("overwrite").parquet(manifest_path)
+    with staged(latest, "report_batch") as latest:
+        if latest.isEmpty():
+            return
+        rows = R.lease_rows(latest).select("source_file", "loaded_at", *R.LEASE_COLUMNS)
+        (rows.repartition("source_file").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(rows_path))
+        delivered = latest.select("source_file", "loaded_at")
+        if table_exists(spark, manifest_path):
+            delivered = spark.read.parquet(manifest_path).unionByName(delivered)
+        with staged(delivered.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at")),
+                    "report_manifest") as merged:
+            merged.write.mode("overwrite").parquet(manifest_path)
 
 
 def read_report_store(spark: SparkSession, store: str) -> DataFrame:

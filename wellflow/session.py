@@ -9,6 +9,8 @@ on a machine-local disk.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,3 +68,22 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def staged(df: DataFrame, name: str = "stage") -> Iterator[DataFrame]:
+    """Like ``materialize``, for use within one step: the staging folder this
+    call wrote is deleted when the block ends (after whatever consumed it).
+
+    Merges that run once per batch or micro-batch use it, so a long-running
+    job leaves no staging folders behind.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

@@ -29,7 +29,7 @@ from wellflow.plans.production import (
     unify_production,
 )
 from wellflow.plans.reports import merge_report_batch, read_report_store
-from wellflow.session import materialize, run_dir
+from wellflow.session import run_dir, staged
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
@@ -89,9 +89,9 @@ def keep_operator_totals(spark: SparkSession, folder: str, out: str) -> DataFram
         merge_latest(spark, rows, versions, MT_VERSION_KEY, MT_VERSION_ORDER, "month")
         touched = rows.select("month").distinct()
         current = spark.read.parquet(versions).join(touched, "month", "left_semi")
-        fresh = materialize(operator_monthly(current), "operator_totals")
-        (fresh.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(totals))
+        with staged(operator_monthly(current), "operator_totals") as fresh:
+            (fresh.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("month").parquet(totals))
 
     _run(stream_table(spark, folder, "mt_well_production").writeStream.foreachBatch(merge),
          f"{out}/checkpoint")
