@@ -179,10 +179,11 @@ def report_batch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     Merging is independent of how deliveries are grouped into batches, so
     monthly batches give the same store as one batch per load time.
     """
+    # Batches are keyed by the load month as text, which no time zone can shift.
     files = read_table(spark, data_dir, "report_files").withColumn(
-        "_batch", F.date_trunc("month", "loaded_at"))
+        "_batch", F.date_format("loaded_at", "yyyy-MM"))
     store = run_dir(spark, "report_batch_merge")
-    # The batch list is one timestamp per month of deliveries.
+    # The batch list is one key per month of deliveries.
     batches = [r[0] for r in files.select("_batch").distinct().orderBy("_batch").collect()]
     for b in batches:
         merge_report_batch(spark, files.where(F.col("_batch") == F.lit(b)).drop("_batch"), store)
