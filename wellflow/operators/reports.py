@@ -123,8 +123,10 @@ def detail_rows(files: DataFrame, kind: ReportKind) -> DataFrame:
     pre = with_preamble(files, kind).where(F.col("closing_at").isNotNull())
     keep = [c for c in pre.columns if c not in ("body", "lines")]
     exploded = pre.select(*keep, F.posexplode("lines").alias("line_no", "line"))
-    parsed = exploded.where(_is_detail(F.col("line"), kind)).withColumn(
-        "_f", F.from_csv(F.col("line"), FIELD_SCHEMA, CSV_OPTIONS))
+    # Each line is parsed once; the detail test reads the parsed first field.
+    parsed = (exploded.where(_multi_field(F.col("line")))
+              .withColumn("_f", F.from_csv(F.col("line"), FIELD_SCHEMA, CSV_OPTIONS))
+              .where(~F.trim(F.coalesce(F.col("_f")["f0"], F.lit(""))).isin("", kind.heading, "Total")))
     return parsed.select(*keep, "line_no", *[F.col("_f")[f"f{i}"].alias(f"f{i}") for i in range(N_FIELDS)])
 
 
