@@ -47,7 +47,9 @@ def test_unified_production_stream_equals_batch_across_restarts(spark, data_root
     landing, deliver_nd = _staged(scratch_dir, src, "nd_production", 3)
     _, deliver_mt = _staged(scratch_dir, src, "mt_well_production", 2)
     out = f"{scratch_dir}/job"
+    # The first run starts before any Montana file has landed.
     deliver_nd(0)
+    jobs.keep_unified_production(spark, landing, out)
     deliver_mt(0)
     jobs.keep_unified_production(spark, landing, out)
     deliver_nd(1)

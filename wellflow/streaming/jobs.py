@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wellflow.functions import date_from_mdy
 from wellflow.operators.latest import merge_latest, table_exists
@@ -32,9 +33,15 @@ from wellflow.plans.reports import merge_report_batch, read_report_store
 from wellflow.session import run_dir, staged
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """New Parquet files of table ``name`` (files ``<name>*.parquet``) landing in ``folder``."""
-    schema = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(folder).schema
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1,
+                 schema: StructType | str | None = None) -> DataFrame:
+    """New Parquet files of table ``name`` (files ``<name>*.parquet``) landing in ``folder``.
+
+    Without ``schema``, it is read from the files already there; give it to
+    start on an empty folder.
+    """
+    if schema is None:
+        schema = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(folder).schema
     return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
             .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
 
@@ -44,10 +51,20 @@ def _run(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+ND_PRODUCTION_SCHEMA = ", ".join(f"`{c}` string" for c in (
+    "File_No", "API_No", "Pool", "Date", "BBLS_Oil", "BBLS_Water", "MCF_Gas", "Days_Produced", "Oil_Sold",
+    "MCF_Sold", "MCF_Flared"))
+MT_PRODUCTION_SCHEMA = ", ".join(f"`{c}` string" for c in MT_PRODUCTION_COLUMNS)
+
+
 def keep_unified_production(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Appends accepted North Dakota and Montana rows to the unified production table."""
-    nd = stream_table(spark, folder, "nd_production")
-    mt = stream_table(spark, folder, "mt_well_production")
+    """Appends accepted North Dakota and Montana rows to the unified production table.
+
+    Either state's files may be absent so far; the stream picks them up when
+    they land.
+    """
+    nd = stream_table(spark, folder, "nd_production", schema=ND_PRODUCTION_SCHEMA)
+    mt = stream_table(spark, folder, "mt_well_production", schema=MT_PRODUCTION_SCHEMA)
     rows = unify_production(nd, mt)
     _run(rows.writeStream.format("parquet").option("path", f"{out}/north_dakota_montana_production")
          .outputMode("append"), f"{out}/checkpoint")
