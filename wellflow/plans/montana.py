@@ -28,13 +28,12 @@ def _mt(spark, data_dir):
 def lease_unit_months(lease: DataFrame) -> DataFrame:
     """Lease-unit oil per (Lease_Unit, month): exact repeats once, other rows summed.
 
-    Rows are hash-partitioned once on (unit, month); removing repeats and
-    summing both group by keys containing those two, so neither shuffles again.
+    Both steps are aggregates combined map-side, so repeated rows collapse
+    before they are shuffled.
     """
     rows = (lease.where(~is_blank("Lease_Unit"))
             .withColumn("month", month_from_mdy("Rpt_Date"))
-            .where(F.col("month").isNotNull())
-            .repartition("Lease_Unit", "month"))
+            .where(F.col("month").isNotNull()))
     return (rows.dropDuplicates(lease.columns + ["month"])
             .groupBy("Lease_Unit", "month")
             .agg(F.sum(digits_long("Oil_Prod")).alias("lease_oil_bbl")))

@@ -103,21 +103,20 @@ def mt_latest_versions(mt: DataFrame) -> DataFrame:
 def build_well_month(nd: DataFrame, mt: DataFrame) -> DataFrame:
     """One row per (api_no, month) with summed volumes from both states.
 
-    Each state is hash-partitioned once on ``api_no``; the de-duplication, the
-    latest-version choice and the monthly sum all group by keys that include
-    the well, so they run on that partitioning without another shuffle, and
-    per-well analytics downstream (windows and aggregates by well) reuse it.
+    Every step is an aggregate that Spark combines map-side before its
+    shuffle: repeated rows, superseded versions and pools collapse where they
+    are read, so a well or a group of copies holding a large share of the
+    rows never lands whole in one task. Per-well work downstream starts from
+    this table, where a well has at most one row per month.
     """
     nd_rows = (nd_accepted(nd)
                .withColumn("api_no", F.trim("API_No"))
-               .repartition("api_no")
                .dropDuplicates(ND_PRODUCTION_COLUMNS + ["api_no", "month"])
                .select("api_no", "month", F.lit("ND").alias("state"),
                        digits_long("BBLS_Oil").alias("oil"), digits_long("MCF_Gas").alias("gas"),
                        digits_long("BBLS_Water").alias("water"),
                        digits_long("Days_Produced").alias("days")))
-    mt_keyed = (mt_accepted(mt).withColumn("api_no", F.trim("API_WELLNO"))
-                .repartition("api_no"))
+    mt_keyed = mt_accepted(mt).withColumn("api_no", F.trim("API_WELLNO"))
     mt_rows = (latest_per_key(mt_keyed, MT_VERSION_KEY + ["api_no"], MT_VERSION_ORDER)
                .select("api_no", "month", F.lit("MT").alias("state"),
                        digits_long("BBLS_OIL_COND").alias("oil"), digits_long("MCF_GAS").alias("gas"),

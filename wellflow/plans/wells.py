@@ -9,7 +9,7 @@ with months compared as dates, not as text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellflow.functions import (
@@ -43,12 +43,15 @@ def mt_dated_production(mt: DataFrame) -> DataFrame:
 
 
 def latest_lease_unit(mt: DataFrame) -> DataFrame:
-    """Every production row of a well in its latest month (ties all kept)."""
-    w = Window.partitionBy("API_WELLNO")
-    return (mt_dated_production(mt)
-            .withColumn("_last", F.max("month").over(w))
-            .where(F.col("month") == F.col("_last"))
-            .select("API_WELLNO", "month", "Lease_Unit"))
+    """Every production row of a well in its latest month (ties all kept).
+
+    The latest month is a grouped maximum (combined map-side) joined back to
+    the rows, so a well with very many rows is split by the join's skew
+    handling instead of being held whole by one window task.
+    """
+    rows = mt_dated_production(mt).select("API_WELLNO", "month", "Lease_Unit")
+    last = rows.groupBy("API_WELLNO").agg(F.max("month").alias("month"))
+    return rows.join(last, ["API_WELLNO", "month"], "left_semi")
 
 
 def last_report_month(mt: DataFrame) -> DataFrame:
