@@ -74,3 +74,16 @@ def test_consolidated_csv_datasets(spark, data_root, scratch_dir):
         assert back.count() == n
     lease = spark.read.option("header", "true").option("escape", '"').csv(f"{scratch_dir}/sum_lease")
     assert lease.columns == reports.R.LEASE_COLUMNS
+
+
+def test_forecast_and_eur_are_sane(spark, data_root):
+    from wellflow.plans import decline
+    d = f"{data_root}/sf0.01"
+    wells = analytics.well_production_summary(spark, d).count()
+    fc = decline.production_forecast(spark, d)
+    assert fc.count() == 12 * wells
+    assert fc.where((F.col("oil_bbl") < 0) | (F.col("gas_mcf") < 0) | (F.col("water_bbl") < 0)).count() == 0
+    eur = decline.hyperbolic_decline_eur(spark, d)
+    assert eur.count() > 0
+    assert eur.where((F.col("eur_bbl") < F.col("cum_oil_bbl") - 1e-6) | (F.col("b") < 0) | (F.col("b") > 2)
+                     | (F.col("qi_bbl") <= 0)).count() == 0
