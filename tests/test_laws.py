@@ -87,3 +87,15 @@ def test_forecast_and_eur_are_sane(spark, data_root):
     assert eur.count() > 0
     assert eur.where((F.col("eur_bbl") < F.col("cum_oil_bbl") - 1e-6) | (F.col("b") < 0) | (F.col("b") > 2)
                      | (F.col("qi_bbl") <= 0)).count() == 0
+
+
+def test_analytics_read_a_published_well_month_table(spark, data_root, scratch_dir):
+    from wellflow.plans.production import well_month_production
+    d = f"{data_root}/odd"
+    well_month_production(spark, d).write.parquet(f"{scratch_dir}/wm")
+    published = spark.read.parquet(f"{scratch_dir}/wm")
+    for job in (analytics.well_production_summary, analytics.production_gap_months, analytics.vintage_type_curve,
+                analytics.production_outlier_months, analytics.idle_wells):
+        a = sorted(tuple(r) for r in job(spark, d).collect())
+        b = sorted(tuple(r) for r in job(spark, d, well_month=published).collect())
+        assert a == b, job.__name__
