@@ -25,11 +25,20 @@ DEFAULT_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "wellflow",
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """A session with adaptive execution and UTC time; extra ``conf`` wins."""
+    """A session with adaptive execution and UTC time.
+
+    The defaults fill in only what the launcher (``spark-submit --conf``,
+    ``spark-defaults.conf``) left unset; ``conf`` given here always applies.
+    """
+    from pyspark import SparkConf
+    launched = SparkConf()
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**DEFAULT_CONF, **(conf or {})}.items():
+    for k, v in DEFAULT_CONF.items():
+        if not launched.contains(k):
+            builder = builder.config(k, v)
+    for k, v in (conf or {}).items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
