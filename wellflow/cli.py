@@ -33,6 +33,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parses the arguments, runs the job and writes its result; returns the exit code."""
     parser = argparse.ArgumentParser(prog="wellflow", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")

@@ -48,6 +48,7 @@ KINDS = (PRODUCTION, LEASE, DISPOSITION)
 
 
 def base_name(c: Column) -> Column:
+    """The file name after the last ``/`` of a path."""
     return F.regexp_extract(c, r"([^/]*)$", 1)
 
 
@@ -65,6 +66,7 @@ def latest_versions(report_files: DataFrame) -> DataFrame:
 
 
 def of_kind(files: DataFrame, kind: ReportKind) -> DataFrame:
+    """The files whose base name marks them as reports of ``kind``."""
     return files.where(base_name(F.col("source_file")).rlike(kind.file_pattern))
 
 

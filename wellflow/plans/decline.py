@@ -26,6 +26,7 @@ from wellflow.plans.production import load_well_month
 
 
 def exponential_fit(wm: DataFrame, min_rows: int = 6) -> DataFrame:
+    """Per-well least-squares fit of ln(oil) against months since first production."""
     rows = wm.where(F.col("oil_bbl") > 0)
     first = F.min("month").over(Window.partitionBy("api_no"))
     pts = rows.select("api_no", F.ln("oil_bbl").alias("y"),

@@ -50,6 +50,7 @@ def operator_monthly(kept: DataFrame) -> DataFrame:
 
 
 def montana_operator_monthly_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Montana oil, gas, water and reporting wells per operator number and month."""
     return operator_monthly(mt_latest_versions(_mt(spark, data_dir)))
 
 
@@ -130,6 +131,7 @@ def history_production(prod: DataFrame, lease: DataFrame, wells: DataFrame, sear
 
 
 def montana_history_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four-way Montana history join over the raw tables."""
     return history_production(_mt(spark, data_dir), read_table(spark, data_dir, "mt_lease_production"),
                               read_table(spark, data_dir, "mt_well_data"),
                               read_table(spark, data_dir, "mt_well_search"))

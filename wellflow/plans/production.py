@@ -130,6 +130,7 @@ def build_well_month(nd: DataFrame, mt: DataFrame) -> DataFrame:
 
 
 def load_well_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-month table built from the raw tables in ``data_dir``."""
     return build_well_month(read_table(spark, data_dir, "nd_production"),
                             read_table(spark, data_dir, "mt_well_production"))
 

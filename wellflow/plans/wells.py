@@ -61,6 +61,7 @@ def last_report_month(mt: DataFrame) -> DataFrame:
 
 
 def nd_index_rows(nd_index: DataFrame) -> DataFrame:
+    """North Dakota index rows in the twenty-column layout."""
     return nd_index.select(
         upper_text("API_No").alias("API_NO"),
         upper_text("CurrentOperator").alias("CURRENTOPERATOR"),
@@ -129,6 +130,7 @@ def build_well_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_well_index(spark: SparkSession, df: DataFrame, out_root: str,
                        database: str = "wellflow") -> DataFrame:
+    """Writes the managed table, headerless CSV and CSV text table; returns the table."""
     db = warehouse_database(spark, database, f"{out_root}/warehouse")
     name = "north_dakota_montana_index"
     table = publish_table_and_csv(spark, df, f"{db}.{name}", f"{out_root}/csv/{name}")
@@ -142,10 +144,12 @@ def unified_well_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def montana_latest_lease_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Montana production row in its well's latest month."""
     return latest_lease_unit(read_table(spark, data_dir, "mt_well_production"))
 
 
 def montana_last_report_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest month each Montana well reported, compared as dates."""
     return last_report_month(read_table(spark, data_dir, "mt_well_production"))
 
 

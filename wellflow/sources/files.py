@@ -17,6 +17,7 @@ CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailin
 
 
 def text_schema(names: Sequence[str]) -> StructType:
+    """A schema of text columns with the given names."""
     return StructType([StructField(n, StringType()) for n in names])
 
 

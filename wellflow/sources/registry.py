@@ -67,6 +67,7 @@ def _exists(spark: SparkSession, pattern: str) -> bool:
 
 
 def read_state_file(spark: SparkSession, root: str, spec: StateFile) -> DataFrame:
+    """One registered state file read with its layout rules."""
     path = f"{root.rstrip('/')}/{spec.path}"
     if spec.header == "none":
         df = scan_headerless(spark, path, spec.columns, sep=spec.sep)

@@ -72,6 +72,7 @@ def keep_unified_production(spark: SparkSession, folder: str, out: str) -> DataF
 
 
 def streaming_unified_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unified production table kept current from the tables' folder."""
     return keep_unified_production(spark, data_dir, run_dir(spark, "streaming_unified_production"))
 
 
@@ -88,6 +89,7 @@ def suppress_duplicates(spark: SparkSession, folder: str, out: str) -> DataFrame
 
 
 def streaming_duplicate_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """North Dakota rows passed on once each from the tables' folder."""
     return suppress_duplicates(spark, data_dir, run_dir(spark, "streaming_duplicate_suppression"))
 
 
@@ -119,6 +121,7 @@ def keep_operator_totals(spark: SparkSession, folder: str, out: str) -> DataFram
 
 
 def streaming_operator_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Montana operator-month totals kept current from the tables' folder."""
     return keep_operator_totals(spark, data_dir, run_dir(spark, "streaming_operator_monthly_totals"))
 
 
@@ -134,6 +137,7 @@ def keep_report_store(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
 
 def streaming_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lease-report rows kept current from the tables' folder."""
     return keep_report_store(spark, data_dir, run_dir(spark, "streaming_report_ingest"))
 
 

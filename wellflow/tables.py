@@ -24,6 +24,7 @@ WELL_TABLES = (
 
 
 def table_path(root: str, name: str) -> str:
+    """The path of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
