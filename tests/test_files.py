@@ -86,3 +86,29 @@ def test_loader_reads_the_files_present(spark, scratch_dir):
 def warehouse_db(spark, scratch_dir):
     from wellflow.session import warehouse_database
     return warehouse_database(spark, "wellflow_test_loader", f"{scratch_dir}/wh")
+
+
+def test_export_quotes_every_field_and_compresses(spark, scratch_dir):
+    import bz2
+    import datetime as dt
+    import glob
+    from wellflow.plans.warehouse import export_table_csv
+    # Invented rows: a comma, doubled quotes, edge spaces, a null and a timestamp.
+    df = spark.createDataFrame(
+        [(1, 'a, "b" ', None, dt.datetime(2009, 3, 1))],
+        "n long, s string, t string, ts timestamp_ntz")
+    export_table_csv(df, f"{scratch_dir}/t.csv")
+    parts = sorted(glob.glob(f"{scratch_dir}/t.csv/part-*.bz2"))
+    assert parts
+    text = "".join(bz2.open(p, "rt").read() for p in parts)
+    lines = [line for line in text.splitlines() if line]
+    assert lines[0] == '"n","s","t","ts"'
+    assert '"1","a, ""b"" ","","2009-03-01T00:00:00"' in lines
+
+
+def test_headed_csv_writes_nothing_for_no_rows(spark, scratch_dir):
+    from wellflow.sinks.tables import sink_csv_header
+    empty = spark.createDataFrame([], "a string")
+    assert sink_csv_header(empty, f"{scratch_dir}/none") is False
+    assert not os.path.exists(f"{scratch_dir}/none")
+    assert sink_csv_header(spark.createDataFrame([("x",)], "a string"), f"{scratch_dir}/some") is True
