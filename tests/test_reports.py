@@ -154,3 +154,15 @@ def test_consolidation_counts_equal_ingests(spark, data_root):
     assert per_kind.get("production", 0) == RP.production_report_ingest(spark, data_dir).count()
     assert per_kind.get("disposition_oil", 0) == RP.oil_disposition_ingest(spark, data_dir).count()
     assert per_kind.get("disposition_gas", 0) == RP.gas_disposition_ingest(spark, data_dir).count()
+
+
+def test_consolidation_writes_nothing_for_an_empty_kind(spark, scratch_dir):
+    import os
+    # Made-up delivery holding one lease report and no other kind.
+    files = spark.createDataFrame([("x/lease_1.csv", T0, LEASE_A)],
+                                  "source_file string, loaded_at timestamp, body string")
+    summary = RP.consolidate_reports(spark, files, scratch_dir)
+    assert {(r.kind, r.source_file, r.rows) for r in summary.collect()} == {("lease", "x/lease_1.csv", 2)}
+    assert os.path.isdir(f"{scratch_dir}/sum_lease")
+    for kind in ("production", "disposition_oil", "disposition_gas"):
+        assert not os.path.exists(f"{scratch_dir}/sum_{kind}")
