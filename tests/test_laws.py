@@ -99,3 +99,16 @@ def test_analytics_read_a_published_well_month_table(spark, data_root, scratch_d
         a = sorted(tuple(r) for r in job(spark, d).collect())
         b = sorted(tuple(r) for r in job(spark, d, well_month=published).collect())
         assert a == b, job.__name__
+
+
+def test_loads_replace_tables_on_rerun(spark, data_root):
+    from wellflow.plans import warehouse
+    d = f"{data_root}/sf0.001"
+    rows = read_table(spark, d, "nd_production").count()
+    production.north_dakota_load(spark, d)
+    assert production.north_dakota_load(spark, d).count() == rows
+    assert spark.table("wellflow_nd.north_dakota_well_index").count() == read_table(spark, d, "nd_well_index").count()
+    first = {r.table_name: r.row_count for r in warehouse.warehouse_load(spark, d).collect()}
+    again = {r.table_name: r.row_count for r in warehouse.warehouse_load(spark, d).collect()}
+    assert first == again
+    assert spark.table("wellflow_warehouse.montana_prod_well").count() == first["montana_prod_well"]
