@@ -32,9 +32,9 @@ PRIOR = 1.0
 COST = 2.0
 #: A segment counts if harmless documents of its length would hold fewer as good.
 EXPECTED = 0.2
-#: Bounds of the model: tokens kept, strongest first, and documents its curve is fitted on.
+#: Bounds of the model: tokens kept, strongest first, and labelled documents it is trained on, picked by checksum.
 MAX_TOKENS = 100_000
-MAX_CURVE_ROWS = 20_000
+MAX_TRAINING_DOCS = 40_000
 #: Distinct words whose scores a task remembers before it starts afresh.
 CACHED_WORDS = 300_000
 
@@ -139,11 +139,13 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fits a model on the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
     Unlabelled rows and null labels are left out. Without documents of both
-    classes the model scores everything near zero. At most ``MAX_TOKENS``
-    tokens and ``MAX_CURVE_ROWS`` curve points reach the driver.
+    classes the model scores everything near zero. At most
+    ``MAX_TRAINING_DOCS`` labels are used, so they can go to every task and the
+    texts stay where they are read.
     """
-    marks = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    training = (docs.select("doc_id", "text").join(marks, "doc_id")
+    marks = (labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_DOCS))
+    training = (docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id")
                 .withColumn("fold", F.pmod(F.xxhash64(F.col("doc_id")), F.lit(2)).cast("int")))
     sizes = training.groupBy("fold").agg(F.sum("toxic").alias("n1"), F.sum(1 - F.col("toxic")).alias("n0")).collect()
     n1, n0 = sum(r["n1"] for r in sizes), sum(r["n0"] for r in sizes)
@@ -166,8 +168,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                 [batch["toxic"], pa.array([n for n, _ in found], pa.int64()),
                  pa.array([[s for *_, s in x] for _, x in found], pa.list_(pa.float64()))], ["toxic", "n_words", "found"])
 
-    points = (training.orderBy(F.xxhash64("doc_id")).limit(MAX_CURVE_ROWS) if n1 + n0 > MAX_CURVE_ROWS else training)
-    seen = (points.select("text", "fold", F.col("toxic").cast("int"))
+    seen = (training.select("text", "fold", F.col("toxic").cast("int"))
             .mapInArrow(scan, "toxic int, n_words long, found array<double>").collect())
     tail = _fit_tail([(r["n_words"], r["found"]) for r in seen if not r["toxic"]])
     x = np.array([sum(e for *_, e in _evidence(r["n_words"], [(0, 0, s) for s in r["found"]], tail)) for r in seen])
@@ -207,7 +208,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """``doc_id``, ``held_out``, ``score``, ``predicted`` and ``passages`` of every document,
     by a model trained on the labelled documents that are not held out."""
-    model = train(docs.where(~held_out()), labels)
+    model = train(docs, labels.where(~held_out()))
     return (docs.select("doc_id", held_out().alias("held_out"), toxicity(model).alias("found"))
             .select("doc_id", "held_out", "found.score", (F.col("found.score") >= threshold).cast("int").alias("predicted"),
                     "found.passages"))
@@ -215,7 +216,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.7)
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """``docs`` without the rows that score ``threshold`` or more."""
-    model = train(docs.where(~held_out()), labels)
+    model = train(docs, labels.where(~held_out()))
     rows = docs.select(F.struct("*").alias("row"))
     return (rows.withColumn("found", toxicity(model, F.col("row.text")))
             .where(F.col("found.score") < threshold).select("row.*"))
