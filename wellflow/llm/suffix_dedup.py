@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from wellflow.llm.groups import group_starts, whole_groups
-from wellflow.llm.rows import ROW_KEY, packed_rows, row_key
+from wellflow.llm.rows import ROW_KEY, row_key
 from wellflow.session import materialize
 
 #: Bytes of a repeated string that is removed.
@@ -353,9 +353,11 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Characters are never cut in two. Null texts stay null, and documents of which nothing is left stay with an empty text.
     """
-    texts = docs.select(*row_key(), F.col("text").cast("binary").alias("body")).withColumn("packed", _packed("body"))
-    rows = packed_rows(docs).withColumn("packed", _packed(F.col("row.text").cast("binary")))
-    text = F.when(F.col("row.text").isNotNull(), F.col("x.kept").cast("string"))
+    own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), *row_key(),
+                      F.col("text").isNotNull().alias("has_text"), F.col("text").cast("binary").alias("body"))
+    texts = own.withColumn("packed", _packed("body"))
+    text = F.when(F.col("has_text"), F.col("x.kept").cast("string"))
     new = {"text": text, "n_chars": F.length(text).cast("long")}
-    return (rows.join(repeated_ranges(texts, length), ROW_KEY, "left").select("row", _kept(length, True).alias("x"))
-            .select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns]))
+    return (texts.select("row", *ROW_KEY, "has_text", "packed").join(repeated_ranges(texts, length), ROW_KEY, "left")
+            .select("row", "has_text", _kept(length, True).alias("x"))
+            .select(*[new[c].alias(c) if c in new else F.col(f"row.`{c}`").alias(c) for c in docs.columns]))
