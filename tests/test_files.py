@@ -85,7 +85,7 @@ def test_loader_reads_the_files_present(spark, scratch_dir):
 
 def warehouse_db(spark, scratch_dir):
     from wellflow.session import warehouse_database
-    return warehouse_database(spark, "wellflow_test_loader", f"{scratch_dir}/wh")
+    return warehouse_database(spark, "wellflow_test_loader")
 
 
 def test_export_quotes_every_field_and_compresses(spark, scratch_dir):

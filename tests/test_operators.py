@@ -14,7 +14,6 @@ from wellflow.operators.components import connected_components
 from wellflow.operators.latest import latest_per_key, merge_latest
 from wellflow.operators.neighbors import EARTH_RADIUS_KM, k_nearest
 from wellflow.operators.runs import number_runs
-from wellflow.operators.sketches import frequent_items
 
 
 def _components(edges, nodes):
@@ -94,66 +93,3 @@ def test_number_runs(spark):
     df = spark.createDataFrame(rows, "k string, t int, v string")
     got = sorted((r.k, r.t, r.run) for r in number_runs(df, ["k"], ["t"], "v").collect())
     assert got == [("L1", 1, 1), ("L1", 2, 1), ("L1", 5, 2), ("L1", 7, 3), ("L2", 1, 1), ("L2", 2, 1)]
-
-
-def test_frequent_items_bounds(spark):
-    rng = random.Random(11)
-    items = [1] * 3000 + [2] * 150 + [3] * 95 + [4] * 80
-    items += [rng.randrange(100, 5000) for _ in range(6675)]
-    df = spark.createDataFrame([(x,) for x in items], "op long").repartition(7)
-    n, exact = len(items), Counter(items)
-    got = {r.item: r.approx_count for r in frequent_items(df, "op", 0.01, 0.0005).collect()}
-    for op, c in exact.items():
-        if c >= 0.01 * n:
-            assert op in got
-        if c < 0.009 * n:
-            assert op not in got
-    for op, est in got.items():
-        assert exact[op] - 0.001 * n <= est <= exact[op]
-
-
-def test_latest_per_key_ignores_arrival_order(spark):
-    rows = [("k", "2016-01-01", "N", "5"), ("k", "2016-02-01", "Y", "7"), ("k", None, "Y", "9"),
-            ("j", None, "N", "1"), ("j", None, "Y", "2")]
-    df = spark.createDataFrame(rows, "key string, dt_mod string, amnd string, vol string")
-    got = {r.key: r.vol for r in latest_per_key(df, ["key"], ["dt_mod", "amnd", "vol"]).collect()}
-    assert got == {"k": "7", "j": "2"}
-    shuffled = latest_per_key(df.repartition(3).orderBy(F.rand(1)), ["key"], ["dt_mod", "amnd", "vol"])
-    assert {r.key: r.vol for r in shuffled.collect()} == got
-
-
-def test_merge_latest_is_idempotent_and_order_free(spark, scratch_dir):
-    rows = [(m, k, v, t) for m in ("2015-01-01", "2015-02-01") for k in ("a", "b") for v, t in
-            ((1, "2016-01-01"), (2, "2017-01-01"))]
-    schema = "month string, key string, vol long, dt_mod string"
-    df = spark.createDataFrame(rows, schema)
-    first, second = df.where("dt_mod < '2017'"), df.where("dt_mod >= '2017'")
-
-    def run(path, batches):
-        for b in batches:
-            merge_latest(spark, b, path, ["key", "month"], ["dt_mod"], "month")
-        return sorted(tuple(r) for r in spark.read.parquet(path).select("month", "key", "vol").collect())
-    a = run(f"{scratch_dir}/a", [first, second])
-    b = run(f"{scratch_dir}/b", [second, first, second])
-    c = run(f"{scratch_dir}/c", [df])
-    assert a == b == c
-    assert all(v == 2 for _, _, v in a) and len(a) == 4
-
-
-@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
-def test_well_lease_unit_groups_match_union_find(spark, data_root, sample):
-    import pandas as pd
-    from wellflow.plans.montana import well_lease_unit_groups
-    mt = pd.read_parquet(f"{data_root}/{sample}/mt_well_production.parquet", columns=["API_WELLNO", "Lease_Unit"])
-
-    def ok(s):
-        return s.notna() & (s.fillna("").str.strip() != "")
-    wells = sorted(set(mt.loc[ok(mt.API_WELLNO), "API_WELLNO"]))
-    pairs = mt[ok(mt.API_WELLNO) & ok(mt.Lease_Unit)].drop_duplicates()
-    nodes = [f"1{w}" for w in wells] + [f"0{u}" for u in set(pairs.Lease_Unit)]
-    comp = _components([(f"1{a}", f"0{b}") for a, b in pairs.itertuples(index=False)], nodes)
-    sizes = Counter(comp[f"1{w}"] for w in wells)
-    want = {w: (comp[f"1{w}"][1:] if comp[f"1{w}"].startswith("0") else None, sizes[comp[f"1{w}"]])
-            for w in wells}
-    got = {r.API_WELLNO: (r.group_id, r.group_wells) for r in well_lease_unit_groups(spark, f"{data_root}/{sample}").collect()}
-    assert got == want

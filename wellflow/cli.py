@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("out", nargs="?")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
+    parser.add_argument("--target", help="folder of a merge or stream to go on from (default: start anew)")
     parser.add_argument("--mode", default="errorifexists", help="save mode for the output")
     args = parser.parse_args(argv)
     table = jobs()
@@ -49,7 +50,10 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a job from --list, a data folder and an output folder")
     from wellflow.session import build_session
     spark = build_session(app_name=f"wellflow-{args.job}")
-    table[args.job](spark, args.data_dir).write.mode(args.mode).parquet(args.out)
+    if args.target and "target" not in inspect.signature(table[args.job]).parameters:
+        parser.error(f"{args.job} keeps no target folder")
+    kept = {"target": args.target} if args.target else {}
+    table[args.job](spark, args.data_dir, **kept).write.mode(args.mode).parquet(args.out)
     return 0
 
 

@@ -1,7 +1,6 @@
 """Column-level cleaning and parsing expressions."""
 
 from wellflow.functions.cleaning import (
-    SENTINEL_DATE,
     SLANT_CODES,
     date_from_mdy,
     date_from_ymd,
@@ -23,7 +22,6 @@ from wellflow.functions.cleaning import (
 )
 
 __all__ = [
-    "SENTINEL_DATE",
     "SLANT_CODES",
     "date_from_mdy",
     "date_from_ymd",

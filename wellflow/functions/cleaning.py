@@ -22,7 +22,6 @@ SLANT_CODES = {
 }
 
 # Placeholder and output date the state extracts use for "no date".
-SENTINEL_DATE = "1/1/1800"
 
 _MDY_PREFIX = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
 _MY_PREFIX = r"^([0-9]{1,2})-([0-9]{4})"
@@ -96,8 +95,8 @@ def normalize_api(c) -> Column:
 
 
 def is_blank(c) -> Column:
-    """True when a value is null or empty after trimming."""
-    return F.coalesce(F.length(F.trim(_col(c))) == 0, F.lit(True))
+    """True when a value is null or empty; white space counts as text."""
+    return F.coalesce(_col(c) == "", F.lit(True))
 
 
 def upper_text(c) -> Column:

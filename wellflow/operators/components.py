@@ -39,18 +39,18 @@ def _small_star(e: DataFrame) -> DataFrame:
     return out.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``(node, component)`` where ``component`` is the smallest node of its component.
 
     ``edges`` has string or numeric columns ``src`` and ``dst``; ``nodes``
     (column ``node``) adds isolated nodes, which form their own components.
+    Rounds go on until the edges stop changing.
     """
     e = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst"))
                     .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
                     .distinct(), "cc_edges")
     prev = None
-    for _ in range(max_rounds):
+    while True:
         e = materialize(_small_star(_large_star(e)), "cc_round")
         sig = e.agg(F.count(F.lit(1)).alias("n"),
                     F.sum(F.pmod(F.xxhash64("src", "dst"), F.lit(2147483647))).alias("h")).first()

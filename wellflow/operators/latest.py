@@ -43,6 +43,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def only_partitions(table: DataFrame, batch: DataFrame, partition_col: str) -> DataFrame:
+    """The rows of ``table`` in partitions that ``batch`` touches, found by their listed values
+    (one a month, say), so that no other partition is read."""
+    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    return table.where(F.col(partition_col).isin(touched))
+
+
 def merge_latest(spark: SparkSession, batch: DataFrame, target: str, keys: Sequence[str],
                  order: Sequence[str], partition_col: str) -> None:
     """Merges ``batch`` into the Parquet table at ``target``, keeping the latest row per key.
@@ -61,8 +68,7 @@ def merge_latest(spark: SparkSession, batch: DataFrame, target: str, keys: Seque
         raise ValueError("the partition column must be part of the key")
     combined = batch.select(*batch.columns)
     if table_exists(spark, target):
-        touched = batch.select(partition_col).distinct()
-        current = spark.read.parquet(target).join(touched, partition_col, "left_semi")
+        current = only_partitions(spark.read.parquet(target), batch, partition_col)
         combined = current.select(*batch.columns).unionByName(combined)
     with staged(latest_per_key(combined, keys, order), "merge") as merged:
         (merged.repartition(partition_col)

@@ -96,7 +96,7 @@ def _first_field(line: Column) -> Column:
 
 def _multi_field(line: Column) -> Column:
     """True when a line has more than one field: a comma outside quotes."""
-    return F.regexp_replace(line, r'"([^"]|"")*"', "").contains(",")
+    return F.regexp_replace(line, r'"[^"]*"', "").contains(",")
 
 
 def _is_detail(line: Column, kind: ReportKind) -> Column:

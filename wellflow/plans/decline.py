@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from wellflow.functions import months_between_months
 from wellflow.operators.shipping import ship_by_value
@@ -54,7 +54,8 @@ HYPERBOLIC_SCHEMA = StructType([
     StructField("qi_bbl", DoubleType()), StructField("di_per_month", DoubleType()),
     StructField("b", DoubleType()), StructField("cum_oil_bbl", DoubleType()),
     StructField("remaining_bbl", DoubleType()), StructField("eur_bbl", DoubleType()),
-    StructField("months_to_limit", DoubleType()), StructField("rmse_log", DoubleType()),
+    StructField("months_to_limit", DoubleType()), StructField("reaches_limit", BooleanType()),
+    StructField("rmse_log", DoubleType()),
 ])
 
 B_GRID = np.round(np.arange(0.0, 2.0001, 0.05), 2)
@@ -99,7 +100,7 @@ def _fit_one(t: np.ndarray, q: np.ndarray):
     return best
 
 
-def _hyperbolic(limit_bbl: float, max_months: float):
+def _hyperbolic(limit_bbl: float):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("month")
         api = pdf["api_no"].iloc[0]
@@ -115,25 +116,32 @@ def _hyperbolic(limit_bbl: float, max_months: float):
         qi, di, b, err = best
         t_now = float(t[-1])
         q_now = qi if di == 0 else (qi * np.exp(-di * t_now) if b == 0 else qi / (1 + b * di * t_now) ** (1 / b))
-        if q_now <= limit_bbl or di <= 0:
-            t_lim = t_now if q_now <= limit_bbl else t_now + max_months
+        reaches = bool(q_now <= limit_bbl or di > 0)
+        if q_now <= limit_bbl:
+            t_lim = t_now
+        elif not reaches:
+            t_lim = np.nan
         elif b == 0:
             t_lim = np.log(qi / limit_bbl) / di
         else:
             t_lim = ((qi / limit_bbl) ** b - 1.0) / (b * di)
-        t_lim = min(max(t_lim, t_now), t_now + max_months)
-        remaining = max(_arps_cum(qi, di, b, t_lim) - _arps_cum(qi, di, b, t_now), 0.0)
+        remaining = _arps_cum(qi, di, b, t_lim) - _arps_cum(qi, di, b, t_now) if reaches else np.nan
         return pd.DataFrame([{
             "api_no": api, "n": len(pos), "qi_bbl": qi, "di_per_month": di, "b": b,
             "cum_oil_bbl": cum, "remaining_bbl": remaining, "eur_bbl": cum + remaining,
-            "months_to_limit": t_lim - t_now, "rmse_log": err}])
+            "months_to_limit": t_lim - t_now, "reaches_limit": reaches, "rmse_log": err}])
     return fit
 
 
-def hyperbolic_fit(wm: DataFrame, limit_bbl: float = 10.0, max_months: float = 600.0) -> DataFrame:
-    """Arps hyperbolic fit and EUR per well with at least six producing months."""
+def hyperbolic_fit(wm: DataFrame, limit_bbl: float = 10.0) -> DataFrame:
+    """Arps hyperbolic fit and EUR per well with at least six producing months.
+
+    The curve is integrated until it falls to ``limit_bbl`` a month. Where it
+    never does, ``reaches_limit`` is false and the remaining volume, the EUR
+    and the months to the limit are null.
+    """
     return (wm.select("api_no", "month", "oil_bbl")
-            .groupBy("api_no").applyInPandas(_hyperbolic(limit_bbl, max_months), HYPERBOLIC_SCHEMA))
+            .groupBy("api_no").applyInPandas(_hyperbolic(limit_bbl), HYPERBOLIC_SCHEMA))
 
 
 def hyperbolic_decline_eur(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,33 +151,42 @@ def hyperbolic_decline_eur(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------- forecast
 
-def forecast(wm: DataFrame, horizon: int = 12, window_months: int = 24, min_points: int = 3) -> DataFrame:
-    """Monthly forecast per well and stream from its last ``window_months``.
+def forecast(wm: DataFrame, horizon: int = 12, half_life_months: float = 12.0, min_points: int = 3) -> DataFrame:
+    """Monthly forecast per well and stream for the months after the data's last one.
 
-    For each stream, ln(volume) of the positive months in the window is
-    fitted against time; the fitted level at the last month is carried
-    forward with the fitted decline (never growth). Streams with fewer than
-    ``min_points`` positive months carry their window average forward.
+    For each stream, ln(volume) of all positive months is fitted against time
+    by least squares. A month's weight halves with every ``half_life_months``
+    of age, so recent months lead and none is left out. The fitted level is
+    carried forward with the fitted decline (never growth) from the well's last
+    month. Streams with fewer than ``min_points`` positive months carry their
+    weighted average forward, and wells that stopped reporting over a year
+    before the data's end are forecast at zero.
     """
-    last = F.max("month").over(Window.partitionBy("api_no"))
-    rows = (wm.withColumn("last_month", last)
+    last = wm.groupBy("api_no").agg(F.max("month").alias("last_month"))
+    end = wm.agg(F.max("month").alias("data_end"))
+    rows = (wm.join(last, "api_no")
             .withColumn("t", months_between_months(F.col("month"), F.col("last_month")).cast("double"))
-            .where(F.col("t") > -window_months))
+            .withColumn("w", F.pow(F.lit(0.5), -F.col("t") / half_life_months)))
     aggs = []
     for s in ("oil_bbl", "gas_mcf", "water_bbl"):
-        y = F.when(F.col(s) > 0, F.ln(s))
-        aggs += [F.regr_count(y, "t").alias(f"{s}_n"), F.regr_intercept(y, "t").alias(f"{s}_a"),
-                 F.regr_slope(y, "t").alias(f"{s}_b"), F.avg(s).alias(f"{s}_avg")]
-    fit = rows.groupBy("api_no", "last_month").agg(*aggs)
-    h = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
-    out = fit.select("*", h)
+        w, t, y = F.when(F.col(s) > 0, F.col("w")), F.col("t"), F.ln(s)
+        aggs += [F.count(w).alias(f"{s}_n"), F.sum(w).alias(f"{s}_w"), F.sum(w * t).alias(f"{s}_t"),
+                 F.sum(w * y).alias(f"{s}_y"), F.sum(w * t * t).alias(f"{s}_tt"), F.sum(w * t * y).alias(f"{s}_ty"),
+                 (F.sum(F.col("w") * F.col(s)) / F.sum(F.when(F.col(s).isNotNull(), F.col("w")))).alias(f"{s}_avg")]
+    fit = rows.groupBy("api_no", "last_month").agg(*aggs).join(F.broadcast(end))
+    out = (fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+           .withColumn("silent", months_between_months(F.col("data_end"), F.col("last_month"))))
+    ahead = F.col("silent") + F.col("horizon")
     cols = []
     for s in ("oil_bbl", "gas_mcf", "water_bbl"):
-        slope = F.least(F.coalesce(F.col(f"{s}_b"), F.lit(0.0)), F.lit(0.0))
-        fitted = F.exp(F.col(f"{s}_a") + slope * F.col("horizon"))
-        flat = F.coalesce(F.col(f"{s}_avg").cast("double"), F.lit(0.0))
-        cols.append(F.when(F.col(f"{s}_n") >= min_points, fitted).otherwise(flat).alias(s))
-    return out.select("api_no", F.add_months("last_month", F.col("horizon")).alias("month"),
+        n, w, t, y, tt, ty = (F.col(f"{s}_{k}") for k in ("n", "w", "t", "y", "tt", "ty"))
+        spread = w * tt - t * t
+        slope = F.coalesce(F.when(spread > 1e-9, (w * ty - t * y) / spread), F.lit(0.0))
+        level = (y - slope * t) / w
+        flat = F.coalesce(F.col(f"{s}_avg"), F.lit(0.0))
+        value = F.when(n >= min_points, F.exp(level + F.least(slope, F.lit(0.0)) * ahead)).otherwise(flat)
+        cols.append(F.when(F.col("silent") > 12, 0.0).otherwise(value).alias(s))
+    return out.select("api_no", F.add_months("data_end", F.col("horizon")).alias("month"),
                       F.col("horizon").cast("int"), *cols)
 
 

@@ -116,7 +116,9 @@ def build_well_month(nd: DataFrame, mt: DataFrame) -> DataFrame:
                        digits_long("BBLS_Oil").alias("oil"), digits_long("MCF_Gas").alias("gas"),
                        digits_long("BBLS_Water").alias("water"),
                        digits_long("Days_Produced").alias("days")))
-    mt_keyed = mt_accepted(mt).withColumn("api_no", F.trim("API_WELLNO"))
+    # The version's keys and order hold the volumes too; other columns never reach the shuffle.
+    mt_keyed = mt_accepted(mt).withColumn("api_no", F.trim("API_WELLNO")).select(
+        *MT_VERSION_KEY, "api_no", *MT_VERSION_ORDER)
     mt_rows = (latest_per_key(mt_keyed, MT_VERSION_KEY + ["api_no"], MT_VERSION_ORDER)
                .select("api_no", "month", F.lit("MT").alias("state"),
                        digits_long("BBLS_OIL_COND").alias("oil"), digits_long("MCF_GAS").alias("gas"),
@@ -145,7 +147,7 @@ def well_month_production(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_unified_production(spark: SparkSession, df: DataFrame, out_root: str,
                                database: str = "wellflow") -> DataFrame:
     """Writes the managed table, headerless CSV and CSV text table; returns the table."""
-    db = warehouse_database(spark, database, f"{out_root}/warehouse")
+    db = warehouse_database(spark, database)
     name = "north_dakota_montana_production"
     table = publish_table_and_csv(spark, df, f"{db}.{name}", f"{out_root}/csv/{name}")
     declare_csv_table(spark, f"{db}.{name}_csv", table.schema, f"{out_root}/csv/{name}")
@@ -169,15 +171,17 @@ def unified_production_validation(spark: SparkSession, data_dir: str) -> DataFra
     mt = read_table(spark, data_dir, "mt_well_production")
     out = run_dir(spark, "unified_production_validation")
     publish_unified_production(spark, unify_production(nd, mt), out)
-    db = warehouse_database(spark, "wellflow", f"{out}/warehouse")
-    sink_table(rejected_production(nd, mt), f"{db}.north_dakota_montana_production_quarantine")
-    return spark.table(f"{db}.north_dakota_montana_production_quarantine")
+    db = warehouse_database(spark, "wellflow")
+    return sink_table(rejected_production(nd, mt), f"{db}.north_dakota_montana_production_quarantine")
 
 
-def montana_production_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Montana well production merged into a keyed table; later versions replace earlier."""
+def montana_production_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Montana well production merged into a keyed table; later versions replace earlier.
+
+    ``target`` is the table's folder; without one the run starts a new table.
+    """
     mt = read_table(spark, data_dir, "mt_well_production")
-    target = run_dir(spark, "montana_production_upsert")
+    target = target or run_dir(spark, "montana_production_upsert")
     batch = mt_accepted(mt).select("month", *MT_PRODUCTION_COLUMNS)
     merge_latest(spark, batch, target, MT_VERSION_KEY, MT_VERSION_ORDER, "month")
     return spark.read.parquet(target).select("month", *MT_PRODUCTION_COLUMNS)
@@ -185,9 +189,7 @@ def montana_production_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def north_dakota_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """North Dakota well index and production as warehouse tables (replaced on re-run)."""
-    out = run_dir(spark, "north_dakota_load")
-    db = warehouse_database(spark, "wellflow_nd", f"{out}/warehouse")
+    db = warehouse_database(spark, "wellflow_nd")
     sink_table(read_table(spark, data_dir, "nd_well_index"), f"{db}.north_dakota_well_index")
     production = read_table(spark, data_dir, "nd_production").toDF(*ND_PRODUCTION_COLUMNS)
-    sink_table(production, f"{db}.north_dakota_production")
-    return spark.table(f"{db}.north_dakota_production")
+    return sink_table(production, f"{db}.north_dakota_production")

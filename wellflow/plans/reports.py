@@ -7,15 +7,16 @@ latest delivery of each path is the one that counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, VariantType
 
 from wellflow.operators import reports as R
 from wellflow.operators.latest import table_exists
 from wellflow.session import materialize, run_dir, staged
 from wellflow.sinks.tables import sink_csv_header
-from wellflow.tables import read_table
+from wellflow.sources.report_tree import scan_report_tree
+from wellflow.tables import counted, read_table
 
 MONTH_YEAR = r"(?i)^(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec) ([0-9]{4})$"
 
@@ -69,8 +70,9 @@ def report_production_lease_join(spark: SparkSession, data_dir: str) -> DataFram
     files = _latest(spark, data_dir)
     p = R.production_rows(files).select("District", "Date", "LeaseNo", "WellNo", "WellType")
     le = R.lease_rows(files).select("District", "Date", "LeaseNo", "OperNo", "OperName", "LeaseName")
-    return p.join(le, ["District", "LeaseNo", "Date"]).select(
+    joined = p.join(le, ["District", "LeaseNo", "Date"]).select(
         "District", "Date", "LeaseNo", "WellNo", "WellType", "OperNo", "OperName", "LeaseName")
+    return counted(joined, "report_production_lease_join")
 
 
 def _year(date_col: str = "Date") -> F.Column:
@@ -123,6 +125,17 @@ def consolidate_reports(spark: SparkSession, files: DataFrame, out_dir: str) ->
     return summary
 
 
+def convert_report_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """A folder tree of report files converted into the four ``sum_*`` CSV datasets.
+
+    All subfolders are searched; other files are ignored. Returns the rows
+    that each file gave to each dataset. Running it again on the same folder
+    leaves the same datasets.
+    """
+    files = scan_report_tree(spark, folder)
+    return consolidate_reports(spark, files, out_dir or run_dir(spark, "convert_report_folder"))
+
+
 def report_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole report tree converted into the four consolidated datasets."""
     out = run_dir(spark, "report_consolidation")
@@ -134,8 +147,9 @@ def report_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_report_batch(spark: SparkSession, batch_files: DataFrame, store: str) -> None:
     """Merges one delivery batch of report files into a store of parsed lease rows.
 
-    The store keeps rows partitioned by ``source_file`` and a manifest of the
-    delivery (``loaded_at``) each file's rows come from. A file in the batch
+    The store keeps rows in one folder per report, named by a digest of its
+    path, and a manifest of the delivery (``loaded_at``) each file's rows come
+    from, to which every batch appends once its rows are in place. A file in the batch
     replaces its stored rows only when its delivery is newer than the stored
     one, so re-running a batch, or running batches out of order or grouped
     differently, leaves the same store. A file that now parses to no rows
@@ -144,7 +158,7 @@ def merge_report_batch(spark: SparkSession, batch_files: DataFrame, store: str)
     latest = R.latest_versions(batch_files)
     manifest_path, rows_path = f"{store}/manifest", f"{store}/rows"
     if table_exists(spark, manifest_path):
-        known = spark.read.parquet(manifest_path).select("source_file", F.col("loaded_at").alias("_known"))
+        known = _read_manifest(spark, store).withColumnRenamed("loaded_at", "_known")
         latest = (latest.join(known, "source_file", "left")
                   .where(F.col("_known").isNull() | (F.col("loaded_at") > F.col("_known")))
                   .drop("_known"))
@@ -152,21 +166,26 @@ def merge_report_batch(spark: SparkSession, batch_files: DataFrame, store: str)
         if latest.isEmpty():
             return
         rows = R.lease_rows(latest).select("source_file", "loaded_at", *R.LEASE_COLUMNS)
-        (rows.repartition("source_file").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(rows_path))
-        delivered = latest.select("source_file", "loaded_at")
-        if table_exists(spark, manifest_path):
-            delivered = spark.read.parquet(manifest_path).unionByName(delivered)
-        with staged(delivered.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at")),
-                    "report_manifest") as merged:
-            merged.write.mode("overwrite").parquet(manifest_path)
+        (rows.withColumn("source_key", _source_key()).repartition("source_key").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("source_key").parquet(rows_path))
+        latest.select("source_file", "loaded_at").write.mode("append").parquet(manifest_path)
+
+
+def _source_key() -> Column:
+    """A folder name for a report whose path may be too long for one."""
+    return F.sha2("source_file", 256)
+
+
+def _read_manifest(spark: SparkSession, store: str) -> DataFrame:
+    """The latest delivery of each report in a store."""
+    return spark.read.parquet(f"{store}/manifest").groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
 
 
 def read_report_store(spark: SparkSession, store: str) -> DataFrame:
     """Current lease rows of a store: 13 lease columns plus ``source_file``."""
     if not table_exists(spark, f"{store}/manifest"):
         return spark.createDataFrame([], STORE_SCHEMA)
-    manifest = spark.read.parquet(f"{store}/manifest")
+    manifest = _read_manifest(spark, store)
     if not table_exists(spark, f"{store}/rows"):
         return spark.createDataFrame([], STORE_SCHEMA)
     rows = spark.read.parquet(f"{store}/rows")
@@ -179,46 +198,46 @@ def report_batch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     Merging is independent of how deliveries are grouped into batches, so
     monthly batches give the same store as one batch per load time.
     """
-    # Batches are keyed by the load month as text, which no time zone can shift.
-    files = read_table(spark, data_dir, "report_files").withColumn(
-        "_batch", F.date_format("loaded_at", "yyyy-MM"))
+    files = read_table(spark, data_dir, "report_files")
     store = run_dir(spark, "report_batch_merge")
-    # The batch list is one key per month of deliveries.
-    batches = [r[0] for r in files.select("_batch").distinct().orderBy("_batch").collect()]
-    for b in batches:
-        merge_report_batch(spark, files.where(F.col("_batch") == F.lit(b)).drop("_batch"), store)
+    kind = files.schema["loaded_at"].dataType
+    month = F.trunc("loaded_at", "month")
+    # One row per month of deliveries. Months go to the scan as a range of load times, given as text
+    # so that no time zone can shift them.
+    batches = files.select(month.cast("string").alias("first"), F.add_months(month, 1).cast("string").alias("after")).distinct()
+    for b in batches.where("first IS NOT NULL").orderBy("first").collect():
+        merge_report_batch(spark, files.where((F.col("loaded_at") >= F.lit(b["first"]).cast(kind))
+                                              & (F.col("loaded_at") < F.lit(b["after"]).cast(kind))), store)
     return read_report_store(spark, store)
 
 
 # -------------------------------------------------------------- JSON staging
 
 def stage_json_by_source(rows: DataFrame, path: str) -> None:
-    """Parsed rows as JSON Lines, one folder per source report."""
-    rows.repartition("source_file").write.mode("overwrite").partitionBy("source_file").json(path)
+    """Parsed rows as JSON Lines, one folder per source report, named by a digest of its path."""
+    (rows.withColumn("source_key", _source_key()).repartition("source_key")
+     .write.mode("overwrite").partitionBy("source_key").json(path))
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType, glob: str) -> DataFrame:
     """Files holding one JSON array of records, read with a fixed schema.
 
-    Each file is parsed whole with every field as text first; a file that is
-    not a complete array, or has any value that does not fit its field's
-    type, yields no rows at all. Validating the whole record set of a file
-    this way does not depend on which columns a later query reads.
+    Each file is parsed whole, with the JSON type of every value kept. A file
+    that is not a complete array, or has a text where a number belongs or the
+    reverse, yields no rows at all. Null and missing values fit every field.
     """
-    text_schema = ArrayType(StructType([StructField(f.name, StringType()) for f in schema.fields]))
+    record = StructType([StructField(f.name, VariantType()) for f in schema.fields])
     files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
              .text(path, wholetext=True)
              .select(F.col("_metadata.file_path").alias("source_file"),
-                     F.from_json("value", text_schema).alias("records")))
+                     F.from_json("value", ArrayType(record)).alias("records")))
 
     def fits(rec):
-        ok = None
+        ok = F.lit(True)
         for f in schema.fields:
-            if isinstance(f.dataType, StringType):
-                continue
-            t = rec[f.name].isNull() | rec[f.name].try_cast(f.dataType).isNotNull()
-            ok = t if ok is None else ok & t
-        return ok if ok is not None else F.lit(True)
+            kind = "STRING" if isinstance(f.dataType, StringType) else "BIGINT"
+            ok = ok & (rec[f.name].isNull() | F.schema_of_variant(rec[f.name]).isin(kind, "VOID"))
+        return ok
     valid = files.where(F.col("records").isNotNull() & F.forall("records", fits))
     rec = valid.select("source_file", F.explode("records").alias("r"))
     return rec.select(*[F.col("r")[f.name].cast(f.dataType).alias(f.name) for f in schema.fields], "source_file")
@@ -232,8 +251,9 @@ def read_staged_json(spark: SparkSession, path: str, schema: StructType = LEASE_
     JSON array (named by ``array_glob``) are read too, each one whole or not
     at all (see ``read_json_arrays``).
     """
-    lines = (spark.read.schema(schema).option("mode", "PERMISSIVE").option("basePath", path)
-             .option("pathGlobFilter", "part-*.json").json(f"{path}/source_file=*"))
+    staged_schema = StructType([*schema.fields, StructField("source_file", StringType())])
+    lines = (spark.read.schema(staged_schema).option("mode", "PERMISSIVE").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "part-*.json").json(path))
     arrays = read_json_arrays(spark, path, schema, array_glob)
     return lines.select(*schema.fieldNames(), "source_file").unionByName(arrays)
 

@@ -131,7 +131,7 @@ def build_well_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_well_index(spark: SparkSession, df: DataFrame, out_root: str,
                        database: str = "wellflow") -> DataFrame:
     """Writes the managed table, headerless CSV and CSV text table; returns the table."""
-    db = warehouse_database(spark, database, f"{out_root}/warehouse")
+    db = warehouse_database(spark, database)
     name = "north_dakota_montana_index"
     table = publish_table_and_csv(spark, df, f"{db}.{name}", f"{out_root}/csv/{name}")
     declare_csv_table(spark, f"{db}.{name}_csv", table.schema, f"{out_root}/csv/{name}")

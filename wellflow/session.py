@@ -8,6 +8,9 @@ on a machine-local disk.
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -60,9 +63,9 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/wellflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def warehouse_database(spark: SparkSession, name: str, location: str) -> str:
-    """Creates (if needed) a database whose managed tables live under ``location``."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
+def warehouse_database(spark: SparkSession, name: str) -> str:
+    """Creates (if needed) a database in the configured warehouse folder (``spark.sql.warehouse.dir``)."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
     return name
 
 
@@ -96,3 +99,12 @@ def staged(df: DataFrame, name: str = "stage") -> Iterator[DataFrame]:
         jvm = spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Sends this package to the executors, once a session, for clusters where it is not installed."""
+    context = spark.sparkContext
+    if not any(f.startswith("wellflow-") for f in context._python_includes):
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        name = os.path.join(tempfile.mkdtemp(), f"wellflow-{uuid.uuid4().hex[:8]}")
+        context.addPyFile(shutil.make_archive(name, "zip", root, "wellflow"))

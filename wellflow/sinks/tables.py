@@ -8,9 +8,13 @@ the CSV is exported from it, so the plan runs a single time.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wellflow.operators.latest import table_exists
+
 # Options that make Spark's CSV writer lossless for text: doubled quotes as the
 # escape, no trimming, and a null token that never occurs in the data.
 CSV_WRITE_OPTIONS = {
@@ -26,9 +30,20 @@ CSV_READ_OPTIONS = {
 }
 
 
-def sink_table(df: DataFrame, name: str) -> None:
-    """Replaces the managed Parquet table ``name``."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+def sink_table(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to Parquet files of its own and points table ``database.table`` at them.
+
+    The files lie in the database's warehouse folder. Results of earlier runs
+    stay readable; the table always shows the latest. Returns this run's rows.
+    """
+    spark = df.sparkSession
+    database, table = name.split(".")
+    home = spark.sql(f"DESCRIBE DATABASE `{database}`").where("info_name = 'Location'").first()["info_value"]
+    path = f"{home}/{table}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
+    spark.catalog.createTable(f"`{database}`.`{table}`", path=path, source="parquet")
+    return spark.read.parquet(path)
 
 
 def sink_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists",
@@ -45,18 +60,20 @@ def sink_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errori
 def sink_csv_header(df: DataFrame, path: str) -> bool:
     """A CSV dataset headed by field names, overwriting; writes nothing for no rows.
 
-    Returns whether anything was written.
+    A dataset that an earlier run left at ``path`` is then overwritten by one
+    without rows. Returns whether any rows were written.
     """
     if df.isEmpty():
+        if table_exists(df.sparkSession, path):
+            sink_csv(df, path, header=True, mode="overwrite")
         return False
     sink_csv(df, path, header=True, mode="overwrite")
     return True
 
 
 def publish_table_and_csv(spark: SparkSession, df: DataFrame, table: str, csv_path: str) -> DataFrame:
-    """Writes ``df`` as managed table ``table`` and exports it as headerless CSV."""
-    sink_table(df, table)
-    published = spark.table(table)
+    """Writes ``df`` as table ``table`` and exports it as headerless CSV."""
+    published = sink_table(df, table)
     sink_csv(published, csv_path, header=False, mode="overwrite")
     return published
 

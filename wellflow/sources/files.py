@@ -8,6 +8,8 @@ read as one quote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,7 +73,32 @@ def read_database_table(spark: SparkSession, url: str, table: str, partition_col
     bounds = spark.read.jdbc(
         url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) b",
         properties=props).first()
-    if bounds is None or bounds["lo"] is None:
+    if bounds is None or bounds[0] is None:  # by position: databases differ in the case of names
         return spark.read.jdbc(url, table, properties=props)
-    return spark.read.jdbc(url, table, column=partition_column, lowerBound=bounds["lo"],
-                           upperBound=bounds["hi"], numPartitions=num_partitions, properties=props)
+    return spark.read.jdbc(url, table, predicates=slice_conditions(partition_column, *bounds, num_partitions),
+                           properties=props)
+
+
+def slice_conditions(column: str, low, high, slices: int) -> list[str]:
+    """SQL conditions that split a column's values, from ``low`` to ``high``, into even slices.
+
+    Every row meets exactly one: the first also takes nulls and all below, the
+    last all above. Numbers and dates (with or without a time) can be split.
+    """
+    timed = isinstance(low, dt.datetime)
+    dated = isinstance(low, dt.date)
+
+    def literal(x) -> str:
+        if timed:
+            return f"TIMESTAMP '{x:%Y-%m-%d %H:%M:%S}'"
+        return f"DATE '{x:%Y-%m-%d}'" if dated else str(x)
+
+    width = high - low
+    units = int(width.total_seconds() if timed else width.days if dated else width)
+    slices = max(1, min(slices, units))
+    steps = [units * i // slices for i in range(1, slices)]
+    cuts = [literal(low + (dt.timedelta(seconds=s) if timed else dt.timedelta(days=s) if dated else s)) for s in steps]
+    if not cuts:
+        return ["1 = 1"]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL",
+            *(f"{column} >= {a} AND {column} < {b}" for a, b in zip(cuts, cuts[1:])), f"{column} >= {cuts[-1]}"]

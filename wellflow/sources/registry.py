@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wellflow.functions import normalize_api
-from wellflow.sources.files import scan_csv, scan_headerless, scan_renamed
+from wellflow.sources.files import scan_csv, scan_glob, scan_headerless, scan_renamed
 
 # Raw files of each state: warehouse table, relative path (glob), delimiter,
 # header mode and, for positional files, the column names.
@@ -52,7 +52,8 @@ STATE_FILES = (
     StateFile("alaska_master", "Alaska/tblWellMaster.txt"),
     StateFile("alaska_production", "Alaska/tblWellPoolProduction.txt"),
     StateFile("new_mexico_all", "New_Mexico/AllWells.txt"),
-    StateFile("new_mexico_county", "New_Mexico/*.csv"),
+    StateFile("new_mexico_county", "New_Mexico/*.csv", header="same"),
+    StateFile("north_dakota_log_tops", "North_Dakota/LogTops.txt", sep="\t"),
     StateFile("north_dakota_well_index", "North_Dakota/WellIndex.txt", sep="\t"),
     StateFile("north_dakota_production", "North_Dakota/production/State*.txt", sep="\t", header="rename",
               columns=tuple(ND_PRODUCTION)),
@@ -73,6 +74,8 @@ def read_state_file(spark: SparkSession, root: str, spec: StateFile) -> DataFram
         df = scan_headerless(spark, path, spec.columns, sep=spec.sep)
     elif spec.header == "rename":
         df = scan_renamed(spark, path, spec.columns, sep=spec.sep)
+    elif spec.header == "same":  # several files that must list their columns alike
+        df = scan_glob(spark, path)
     else:
         df = scan_csv(spark, path, sep=spec.sep)
     if spec.undash:

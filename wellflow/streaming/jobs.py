@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wellflow.functions import date_from_mdy
-from wellflow.operators.latest import merge_latest, table_exists
+from wellflow.functions import date_from_mdy, digits_long
+from wellflow.operators.latest import merge_latest, only_partitions, table_exists
 from wellflow.plans.montana import operator_monthly
 from wellflow.plans.production import (
     MT_PRODUCTION_COLUMNS,
@@ -35,15 +35,16 @@ from wellflow.session import run_dir, staged
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1,
                  schema: StructType | str | None = None) -> DataFrame:
-    """New Parquet files of table ``name`` (files ``<name>*.parquet``) landing in ``folder``.
+    """New Parquet files of table ``name`` landing in ``folder``: single files or
+    folders of part files, each called ``<name>*.parquet``.
 
     Without ``schema``, it is read from the files already there; give it to
     start on an empty folder.
     """
     if schema is None:
-        schema = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(folder).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+        schema = spark.read.parquet(f"{folder}/{name}*.parquet").schema
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(f"{folder}/{name}*.parquet"))
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -71,9 +72,9 @@ def keep_unified_production(spark: SparkSession, folder: str, out: str) -> DataF
     return spark.read.parquet(f"{out}/north_dakota_montana_production")
 
 
-def streaming_unified_production(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unified production table kept current from the tables' folder."""
-    return keep_unified_production(spark, data_dir, run_dir(spark, "streaming_unified_production"))
+def streaming_unified_production(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The unified production table kept current from the tables' folder; ``target`` is the folder to go on from."""
+    return keep_unified_production(spark, data_dir, target or run_dir(spark, "streaming_unified_production"))
 
 
 def suppress_duplicates(spark: SparkSession, folder: str, out: str) -> DataFrame:
@@ -88,9 +89,9 @@ def suppress_duplicates(spark: SparkSession, folder: str, out: str) -> DataFrame
     return spark.read.parquet(f"{out}/rows")
 
 
-def streaming_duplicate_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """North Dakota rows passed on once each from the tables' folder."""
-    return suppress_duplicates(spark, data_dir, run_dir(spark, "streaming_duplicate_suppression"))
+def streaming_duplicate_suppression(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """North Dakota rows passed on once each from the tables' folder; ``target`` is the folder to go on from."""
+    return suppress_duplicates(spark, data_dir, target or run_dir(spark, "streaming_duplicate_suppression"))
 
 
 def keep_operator_totals(spark: SparkSession, folder: str, out: str) -> DataFrame:
@@ -107,8 +108,10 @@ def keep_operator_totals(spark: SparkSession, folder: str, out: str) -> DataFram
         rows = mt_accepted(batch).select("month", *MT_PRODUCTION_COLUMNS)
         merge_latest(spark, rows, versions, MT_VERSION_KEY, MT_VERSION_ORDER, "month")
         touched = rows.select("month").distinct()
-        current = spark.read.parquet(versions).join(touched, "month", "left_semi")
-        with staged(operator_monthly(current), "operator_totals") as fresh:
+        current = only_partitions(spark.read.parquet(versions), rows, "month")
+        # A month that an amendment left without any operator keeps a row that says so.
+        totals_now = touched.join(operator_monthly(current), "month", "left")
+        with staged(totals_now, "operator_totals") as fresh:
             (fresh.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("month").parquet(totals))
 
@@ -117,12 +120,12 @@ def keep_operator_totals(spark: SparkSession, folder: str, out: str) -> DataFram
     if not table_exists(spark, totals):
         return spark.createDataFrame([], "OPNO string, month date, oil_bbl bigint, gas_mcf bigint, "
                                          "water_bbl bigint, wells bigint")
-    return spark.read.parquet(totals).select("OPNO", "month", "oil_bbl", "gas_mcf", "water_bbl", "wells")
+    return spark.read.parquet(totals).where("wells IS NOT NULL").select("OPNO", "month", "oil_bbl", "gas_mcf", "water_bbl", "wells")
 
 
-def streaming_operator_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Montana operator-month totals kept current from the tables' folder."""
-    return keep_operator_totals(spark, data_dir, run_dir(spark, "streaming_operator_monthly_totals"))
+def streaming_operator_monthly_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Montana operator-month totals kept current from the tables' folder; ``target`` is the folder to go on from."""
+    return keep_operator_totals(spark, data_dir, target or run_dir(spark, "streaming_operator_monthly_totals"))
 
 
 def keep_report_store(spark: SparkSession, folder: str, out: str) -> DataFrame:
@@ -136,9 +139,9 @@ def keep_report_store(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return read_report_store(spark, store)
 
 
-def streaming_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lease-report rows kept current from the tables' folder."""
-    return keep_report_store(spark, data_dir, run_dir(spark, "streaming_report_ingest"))
+def streaming_report_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Lease-report rows kept current from the tables' folder; ``target`` is the folder to go on from."""
+    return keep_report_store(spark, data_dir, target or run_dir(spark, "streaming_report_ingest"))
 
 
 def late_report_windows(reports: DataFrame, delay: str = "62 days") -> DataFrame:
@@ -147,13 +150,14 @@ def late_report_windows(reports: DataFrame, delay: str = "62 days") -> DataFrame
     The report month is the event time. With the watermark ``delay`` behind
     the latest month seen, a month's totals are final once the watermark
     passes it; reports for months already behind the watermark are dropped.
+    The first report of a well, formation and month counts; amendments that
+    repeat it do not add to it.
     """
     month = F.to_timestamp(F.trunc(date_from_mdy("rpt_date"), "month"))
-    vols = {c: F.when(F.trim(c).rlike("^[0-9]+$"), F.trim(c).cast("long"))
-            for c in ("BBLS_OIL_COND", "MCF_GAS", "BBLS_WTR")}
-    rows = (reports.select(month.alias("month"), *[v.alias(k) for k, v in vols.items()], "API_WELLNO")
+    vols = {c: digits_long(c) for c in ("BBLS_OIL_COND", "MCF_GAS", "BBLS_WTR")}
+    rows = (reports.select(month.alias("month"), *[v.alias(k) for k, v in vols.items()], "API_WELLNO", "ST_FMTN_CD")
             .where(F.col("month").isNotNull()))
-    return (rows.withWatermark("month", delay).groupBy("month")
+    return (rows.withWatermark("month", delay).dropDuplicates(["API_WELLNO", "ST_FMTN_CD", "month"]).groupBy("month")
             .agg(F.count(F.lit(1)).alias("reports"),
                  F.coalesce(F.sum("BBLS_OIL_COND"), F.lit(0).cast("long")).alias("oil_bbl"),
                  F.coalesce(F.sum("MCF_GAS"), F.lit(0).cast("long")).alias("gas_mcf"),

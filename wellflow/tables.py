@@ -8,6 +8,7 @@ Texas tables are typed database snapshots.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WELL_TABLES = (
     "nd_production",
@@ -31,3 +32,9 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One raw table from the folder ``root``."""
     return spark.read.parquet(table_path(root, name))
+
+
+def counted(df: DataFrame, name: str) -> DataFrame:
+    """``df``, whose number of rows is reported as the metric ``rows`` of observation ``name``
+    when it runs, without a pass of its own."""
+    return df.observe(name, F.count(F.lit(1)).alias("rows"))
