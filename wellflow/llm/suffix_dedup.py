@@ -196,7 +196,7 @@ def _refined(runs: DataFrame, length: int) -> DataFrame:
             sizes = np.cumsum([0, *map(len, bodies)])
             a = 0
             while a < len(starts) - 1:  # whole buckets, about a block at a time
-                b = max(a + 1, int(np.searchsorted(sizes[starts], sizes[starts[a]] + 4 * BLOCK)) - 1)
+                b = max(a + 1, int(np.searchsorted(sizes[starts], sizes[starts[a]] + BLOCK)) - 1)
                 lo, hi = starts[a], starts[b]
                 ends = sizes[lo + 1:hi + 1] - sizes[lo]
                 equal = equal_windows(np.frombuffer(b"".join(bodies[lo:hi]), np.uint8), ends, length)
