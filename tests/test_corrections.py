@@ -7,8 +7,6 @@ import json
 import os
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from wellflow.operators import reports as R
 from wellflow.plans import decline, production, reports, warehouse
 from wellflow.sinks.tables import sink_table
