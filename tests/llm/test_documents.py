@@ -98,9 +98,9 @@ def _without_repeats(texts, length):
         yield len(t), sum(gone), len(bytes(gone).replace(b"\0", b" ").split()), hashlib.sha256(kept).hexdigest()
 
 
-@pytest.mark.parametrize("bucket_windows", [4_000_000, 60])
-def test_repeated_passages_match_brute_force(spark, monkeypatch, bucket_windows):
-    monkeypatch.setattr(suffix_dedup.repeated_ranges, "__defaults__", (200, bucket_windows))
+@pytest.mark.parametrize("bucket_bytes", [4_000_000, 60])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(suffix_dedup.repeated_ranges, "__defaults__", (200, bucket_bytes))
     table = _table(spark, _texts(3, 150))
     rows = table.collect()
     want = Counter((r.doc_id, *x) for r, x in zip(rows, _without_repeats([(r.text or "").encode() for r in rows], 40)))

@@ -16,7 +16,7 @@ needs:
    updated. Windows left in one bucket are equal.
 
 Buckets are dealt over the cluster by their q-gram. The few that hold more
-windows than a task should see are counted window by window instead.
+text than a task should see are counted window by window instead.
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ from wellflow.session import materialize
 LENGTH = 200
 #: Bytes hashed at a time; longer texts are read in parts that overlap.
 BLOCK = 1 << 20
-#: Windows of one bucket that a task refines; larger buckets are counted window by window.
-BUCKET_WINDOWS = 4_000_000
+#: Bytes of text in one bucket that a task refines; larger buckets are counted window by window.
+BUCKET_BYTES = 4_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(2024).integers(0, 2 ** 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -260,7 +260,7 @@ def _bodies(texts: DataFrame, needed: DataFrame, length: int) -> DataFrame:
             .mapInArrow(cut, "bucket long, content long, crowded boolean, body binary"))
 
 
-def repeated_ranges(docs: DataFrame, length: int = LENGTH, bucket_windows: int = BUCKET_WINDOWS) -> DataFrame:
+def repeated_ranges(docs: DataFrame, length: int = LENGTH, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """The row key of each document with repeated strings, and ``ranges``: where such strings start, end exclusive.
 
     ``docs`` holds the row key, ``body`` (the text's bytes) and ``packed`` (the same, compressed).
@@ -273,9 +273,9 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, bucket_windows: int =
         F.count(F.lit(1)).alias("copies"), F.max("repeats").alias("repeats"), F.max("windows").alias("windows"),
         F.min(F.struct(*ROW_KEY, "start")).alias("at"))
     texts = materialize(texts, "repeat_texts")
-    buckets = texts.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts"), F.sum("windows").alias("all_windows"))
+    buckets = texts.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts"), F.sum(F.col("windows") + (length - 1)).alias("bytes"))
     needed = (texts.join(buckets, "bucket").where("texts > 1 OR (repeats AND copies = 1)")
-              .withColumn("crowded", F.col("all_windows") > bucket_windows))
+              .withColumn("crowded", F.col("bytes") > bucket_bytes))
     bodies = materialize(_bodies(docs.select(*ROW_KEY, "packed"), needed, length), "repeat_bodies")
     found = _refined(bodies.where("NOT crowded"), length).unionByName(_counted(bodies.where("crowded"), length))
     everywhere = F.array(F.struct(F.lit(0).cast("long").alias("first"), F.col("windows").cast("long").alias("end")))
