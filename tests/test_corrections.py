@@ -108,13 +108,18 @@ def test_report_folder_is_converted(spark, scratch_dir):
     with open(f"{scratch_dir}/in/a/b/lease_1.csv", "w") as f:
         f.write(_lease_report("A"))
     out = f"{scratch_dir}/out"
-    assert [(r.kind, r.rows) for r in reports.convert_report_folder(spark, f"{scratch_dir}/in", out).collect()] == [("lease", 1)]
+    for _ in range(2):  # a second run leaves the same
+        totals = reports.convert_report_folder(spark, f"{scratch_dir}/in", out).collect()
+        assert [(r.dataset, r.files, r.rows) for r in totals] == [("sum_lease", 1, 1)]
+        row = spark.read.csv(f"{out}/sum_lease", header=True).first()
+        assert totals[0].volume == sum(int(row[c]) for c in ("MCFProduction", "MCFDis", "BBLProduction", "BBLDis"))
     assert spark.read.csv(f"{out}/sum_lease", header=True).count() == 1
 
 
 def test_raw_state_files_load(spark, scratch_dir):
     os.makedirs(f"{scratch_dir}/North_Dakota")
     with open(f"{scratch_dir}/North_Dakota/LogTops.txt", "w") as f:
-        f.write("API_No\tTD\n33-1\t9000\n33-2\t\n")
+        f.write('API_No\tTD\n33-1\t"9000\n""deep"""\n33-2\t\n')
     loaded = warehouse.load_raw_state_files(spark, scratch_dir, "wellflow_raw_test").collect()
-    assert [(r.table_name, r.row_count) for r in loaded] == [("north_dakota_log_tops", 2)]
+    assert [tuple(r) for r in loaded] == [("north_dakota_log_tops", 2, 2, 3)]
+    assert {r.TD for r in spark.table("wellflow_raw_test.north_dakota_log_tops").collect()} == {'9000\n"deep"', None}

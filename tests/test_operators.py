@@ -73,6 +73,16 @@ def test_k_nearest_matches_brute_force(spark):
             assert nb == b and abs(dist - d) < 1e-6
 
 
+def test_k_nearest_across_the_180th_meridian(spark):
+    rng = random.Random(3)
+    pts = {f"w{i:03d}": (51 + rng.random(), (179.5 + rng.random() + 180) % 360 - 180) for i in range(80)}
+    df = spark.createDataFrame([(k, *v) for k, v in pts.items()], "id string, lat double, lon double")
+    got = {(r.id, r.rank): r.neighbor_id for r in k_nearest(df, k=2, cell_sizes=[0.1, 0.7, 20.0]).collect()}
+    for a, pa in pts.items():
+        ranked = sorted((_haversine(pa, pb), b) for b, pb in pts.items() if b != a)[:2]
+        assert [got[(a, i)] for i in (1, 2)] == [b for _, b in ranked]
+
+
 def test_k_nearest_with_a_dense_field(spark):
     from wellflow.operators.neighbors import cell_sizes_for
     rng = random.Random(9)

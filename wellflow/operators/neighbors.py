@@ -4,11 +4,14 @@ Points are hashed to square latitude/longitude cells. Each round compares
 every unresolved point with the points of its 3x3 block of cells and keeps
 its k nearest candidates. A point is resolved when it has k candidates and
 the k-th lies strictly closer than the nearest edge of the block, because no
-point outside the block can then be nearer. Unresolved points go to the next
-round with wider cells; in the last round one block covers the whole globe,
-so the answer is always exact. The widths come from the points' density (a
-narrower first round when some cell is much denser than average), and only
-the few sparse points that survive the fine rounds see the coarse ones.
+point outside the block can then be nearer. Columns of cells close around the
+globe, so wells on both sides of the 180th meridian meet. Unresolved points go
+to the next round with wider cells. What is left after the widest cells has
+fewer than k others within hundreds of kilometres, so there are only a handful
+of such points however many there are in all; they are compared with all
+points, dealt evenly over the tasks, and the answer is always exact. The
+widths come from the points' density (a narrower first round when some cell is
+much denser than average).
 """
 
 from __future__ import annotations
@@ -32,13 +35,24 @@ def haversine_km(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_KM):
     return 2 * radius * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
 
 
+def _columns(cell: float) -> int:
+    """How many columns of cells, at least ``cell`` wide, go around the globe."""
+    return max(1, int(360.0 / cell))
+
+
+def _cell(lat, lon, cell: float):
+    """Row and column of a point's cell; columns are counted from the 180th meridian and not yet wrapped."""
+    return F.floor(lat / cell), F.floor((lon + 180.0) / (360.0 / _columns(cell)))
+
+
 def _safe_radius_km(lat, lon, cell: float, radius: float):
     """Distance from a point to the nearest edge of the 3x3 block around its cell."""
-    cy, cx = F.floor(lat / cell), F.floor(lon / cell)
+    cy, cx = _cell(lat, lon, cell)
+    width = 360.0 / _columns(cell)
     north = ((cy + 2) * cell - lat)
     south = (lat - (cy - 1) * cell)
-    east = ((cx + 2) * cell - lon)
-    west = (lon - (cx - 1) * cell)
+    east = ((cx + 2) * width - (lon + 180.0))
+    west = ((lon + 180.0) - (cx - 1) * width)
     ns_km = F.radians(F.least(north, south)) * radius
     # Shortest distance to a meridian at longitude offset d: R * asin(cos(lat) * sin(d)).
     d = F.least(F.least(east, west), F.lit(90.0))
@@ -105,21 +119,23 @@ def k_nearest(points: DataFrame, k: int = 3, id_col: str = "id", lat_col: str =
     data_pts = materialize(top_loc.where(F.col("loc_rank") <= k).drop("loc_rank"), "knn_data")
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
                         for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
-    # The last width makes one 3x3 block cover the whole globe, so every point left
-    # after the fine rounds is settled there.
     if cell_sizes is None:
         cell_sizes = cell_sizes_for(data_pts, k)
-    sizes = list(cell_sizes) + [360.0]
-    for i, cell in enumerate(sizes):
-        last = i == len(sizes) - 1
-        query = (pending
-                 .select(F.col("id").alias("qid"), F.col("lat").alias("qlat"), F.col("lon").alias("qlon"),
-                         F.explode(offsets).alias("o"))
-                 .select("qid", "qlat", "qlon",
-                         (F.floor(F.col("qlat") / cell) + F.col("o.dy")).alias("cy"),
-                         (F.floor(F.col("qlon") / cell) + F.col("o.dx")).alias("cx")))
-        data = data_pts.select(F.floor(F.col("lat") / cell).alias("cy"),
-                          F.floor(F.col("lon") / cell).alias("cx"), "id", "lat", "lon")
+    parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asking = [F.col("id").alias("qid"), F.col("lat").alias("qlat"), F.col("lon").alias("qlon")]
+    for cell in [*cell_sizes, None]:
+        last = cell is None
+        if last:  # the few isolated points meet every part of the data
+            query = pending.select(*asking, F.lit(0).alias("cy"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("cx"))
+            row, column = F.lit(0), F.pmod(F.xxhash64("id"), F.lit(parts))
+        else:
+            around = F.lit(_columns(cell))
+            row, column = _cell(F.col("qlat"), F.col("qlon"), cell)
+            query = (pending.select(*asking, F.explode(offsets).alias("o"))
+                     .select("qid", "qlat", "qlon", (row + F.col("o.dy")).alias("cy"), F.pmod(column + F.col("o.dx"), around).alias("cx")))
+            row, column = _cell(F.col("lat"), F.col("lon"), cell)
+            column = F.pmod(column, around)
+        data = data_pts.select(row.alias("cy"), column.alias("cx"), "id", "lat", "lon")
         pairs = (query.join(data, ["cy", "cx"])
                  .where(F.col("qid") != F.col("id"))
                  .select("qid", "qlat", "qlon", F.col("id").alias("neighbor_id"),

@@ -144,6 +144,23 @@ def audit(files: DataFrame, kind: ReportKind) -> DataFrame:
                       rows.alias("detail_rows"), has_total.alias("has_total"))
 
 
+def delivery_rows(files: DataFrame, kind: ReportKind) -> DataFrame:
+    """Detail lines kept from each delivery, by district: ``loaded_at``, ``district`` and ``rows``.
+
+    A production report names the district on each line, the other kinds once
+    for the whole report. A missing district is '', and a report without any
+    line counts once, with no rows.
+    """
+    kept = F.when(F.col("closing_at").isNotNull(), F.filter("lines", lambda line: _is_detail(line, kind)))
+    pre = with_preamble(files, kind).select("source_file", "loaded_at", F.col("District:").alias("district"), kept.alias("kept"))
+    if kind is not PRODUCTION:
+        return pre.select("loaded_at", "district", F.coalesce(F.size("kept"), F.lit(0)).alias("rows"))
+    own = F.trim(F.coalesce(F.from_csv("line", FIELD_SCHEMA, CSV_OPTIONS)["f2"], F.lit("")))
+    return (pre.select("source_file", "loaded_at", F.explode_outer("kept").alias("line"))
+            .groupBy("source_file", "loaded_at", own.alias("district")).agg(F.count("line").alias("rows"))
+            .select("loaded_at", "district", "rows"))
+
+
 def _text(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(""))
 

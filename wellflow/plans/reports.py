@@ -7,6 +7,8 @@ latest delivery of each path is the one that counts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, VariantType
@@ -75,6 +77,19 @@ def report_production_lease_join(spark: SparkSession, data_dir: str) -> DataFram
     return counted(joined, "report_production_lease_join")
 
 
+def report_file_kinds_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and rows delivered per report kind, district and month, to watch the feed.
+
+    Every delivery counts in the month it was loaded, also when its path is
+    delivered again. A production report counts in each district it names.
+    """
+    files = read_table(spark, data_dir, "report_files")
+    each = [R.delivery_rows(R.of_kind(files, kind), kind).withColumn("kind", F.lit(kind.name)) for kind in R.KINDS]
+    return (reduce(DataFrame.unionByName, each)
+            .groupBy("kind", "district", F.trunc("loaded_at", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("files"), F.sum("rows").cast("long").alias("rows")))
+
+
 def _year(date_col: str = "Date") -> F.Column:
     return F.regexp_extract(F.col(date_col), MONTH_YEAR, 2).try_cast("int")
 
@@ -111,29 +126,39 @@ def consolidated_datasets(files: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def consolidate_reports(spark: SparkSession, files: DataFrame, out_dir: str) -> DataFrame:
-    """Writes ``sum_<kind>`` CSV datasets (header, overwrite, nothing when empty)
-    and returns rows contributed per (kind, source_file)."""
-    summary = None
+def write_consolidated(files: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Writes ``sum_<kind>`` CSV datasets (header, overwrite, nothing when empty) and returns their rows by kind."""
+    written = {}
     for kind, df in consolidated_datasets(files).items():
-        parsed = materialize(df, f"sum_{kind}")
-        cols = [c for c in parsed.columns if c != "source_file"]
-        sink_csv_header(parsed.select(*cols), f"{out_dir}/sum_{kind}")
-        s = parsed.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(kind).alias("kind"), "source_file", "rows")
-        summary = s if summary is None else summary.unionByName(s)
-    return summary
+        written[kind] = materialize(df, f"sum_{kind}")
+        sink_csv_header(written[kind].drop("source_file"), f"{out_dir}/sum_{kind}")
+    return written
+
+
+def consolidate_reports(spark: SparkSession, files: DataFrame, out_dir: str) -> DataFrame:
+    """Writes the ``sum_<kind>`` datasets and returns rows contributed per (kind, source_file)."""
+    return reduce(DataFrame.unionByName, [
+        rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(kind).alias("kind"), "source_file", "rows")
+        for kind, rows in write_consolidated(files, out_dir).items()])
+
+
+def _control_totals(dataset: str, rows: DataFrame) -> DataFrame:
+    """``files``, ``rows`` and ``volume`` (the sum of all volumes) of a dataset; no row for one without rows."""
+    volumes = [f.name for f in rows.schema if isinstance(f.dataType, LongType) and f.name not in ("OperNo", "FieldNo")]
+    volume = reduce(Column.__add__, [F.coalesce(F.col(c), F.lit(0)) for c in volumes])
+    return rows.groupBy(F.lit(dataset).alias("dataset")).agg(
+        F.countDistinct("source_file").alias("files"), F.count(F.lit(1)).alias("rows"), F.sum(volume).alias("volume"))
 
 
 def convert_report_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """A folder tree of report files converted into the four ``sum_*`` CSV datasets.
 
-    All subfolders are searched; other files are ignored. Returns the rows
-    that each file gave to each dataset. Running it again on the same folder
-    leaves the same datasets.
+    All subfolders are searched; other files are ignored. Returns control
+    totals of each dataset that has rows: ``dataset``, ``files``, ``rows`` and
+    ``volume``. Running it again on the same folder leaves the same datasets.
     """
-    files = scan_report_tree(spark, folder)
-    return consolidate_reports(spark, files, out_dir or run_dir(spark, "convert_report_folder"))
+    written = write_consolidated(scan_report_tree(spark, folder), out_dir or run_dir(spark, "convert_report_folder"))
+    return reduce(DataFrame.unionByName, [_control_totals(f"sum_{kind}", rows) for kind, rows in written.items()])
 
 
 def report_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:

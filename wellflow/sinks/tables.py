@@ -47,9 +47,9 @@ def sink_table(df: DataFrame, name: str) -> DataFrame:
 
 
 def sink_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists",
-             compression: str | None = None, quote_all: bool = False) -> None:
-    """Comma-separated output, quote-aware; ``mode`` as in ``DataFrameWriter``."""
-    w = df.write.mode(mode).options(**CSV_WRITE_OPTIONS).option("header", str(header).lower())
+             compression: str | None = None, quote_all: bool = False, sep: str = ",") -> None:
+    """Delimited output, quote-aware; ``mode`` as in ``DataFrameWriter``."""
+    w = df.write.mode(mode).options(**CSV_WRITE_OPTIONS).option("header", str(header).lower()).option("sep", sep)
     if quote_all:
         w = w.option("quoteAll", "true")
     if compression:
