@@ -158,6 +158,14 @@ def test_the_trained_field_adds_other_spellings():
     assert found == [[("646-555-0188", "phone", False)], [("(718) 555-0123", "phone", False)], [], [], []]
 
 
+def test_personal_data_is_counted_by_kind(spark):
+    # Made up for the test.
+    docs = spark.createDataFrame([(1, "Write to ann@example.org or bo@example.org from 10.0.0.1"), (2, None)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in pii.span_digests(docs).collect()}
+    assert (rows[1].n_email, rows[1].n_ip, rows[1].n_card, rows[1].n_phone) == (2, 1, 0, 0)
+    assert rows[1].spans == "email:9:24,email:28:42,ip:48:56" and rows[2].spans == "" and rows[2].n_email == 0
+
+
 def test_personal_data_is_replaced(spark):
     # An address and a number made up for the test.
     table = spark.createDataFrame([("é mail ann@example.org or +1 (212) 555-0147",), (None,), ("",)], "text string")

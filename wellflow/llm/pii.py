@@ -310,7 +310,9 @@ def span_digests(docs: DataFrame) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    def count(kind: str) -> Column:  # a second argument of the lambda would be the place in the array
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return (docs.select("doc_id", personal_data().alias("found"))
-            .select("doc_id", *counts, F.sha2(written(F.filter("found", lambda s: s["base"])), 256).alias("base_sha256"),
+            .select("doc_id", *map(count, KINDS), F.sha2(written(F.filter("found", lambda s: s["base"])), 256).alias("base_sha256"),
                     written(F.col("found")).alias("spans")))
