@@ -102,9 +102,11 @@ def _evidence(n_words: int, segments: list[tuple[int, int, float]], tail: tuple[
 def _token_counts(training: DataFrame) -> DataFrame:
     """How many documents of each fold and class hold each token."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))
-    stems = [F.transform(F.filter(words, lambda w, n=n: F.length(w) > n), lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("*")))
-             for n in STEMS]
-    tokens = training.select("fold", "toxic", F.explode(F.array_distinct(F.concat(words, *stems))).alias("token"))
+
+    def beginnings(n: int) -> Column:  # a second argument of the lambdas would be the place in the array
+        return F.transform(F.filter(words, lambda w: F.length(w) > n), lambda w: F.concat(F.substring(w, 1, n), F.lit("*")))
+
+    tokens = training.select("fold", "toxic", F.explode(F.array_distinct(F.concat(words, *map(beginnings, STEMS)))).alias("token"))
     return tokens.groupBy("token").agg(*[
         F.count(F.when((F.col("fold") == f) & (F.col("toxic") == y), 1)).alias(f"n{f}{y}") for f in (0, 1) for y in (0, 1)])
 
