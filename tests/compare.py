@@ -9,12 +9,12 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-from wellflow.tables import WELL_TABLES, table_path
+from wellflow.tables import STATE_TABLES, WELL_TABLES, table_path
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    for name in WELL_TABLES:
+    for name in (*WELL_TABLES, *STATE_TABLES):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(data_dir, name)}')")
     return con.execute(sql).fetchdf()
 

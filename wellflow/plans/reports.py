@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, VariantType
 
+from wellflow.functions import digits_long
 from wellflow.operators import reports as R
 from wellflow.operators.latest import table_exists
+from wellflow.plans.texas import gas_mcf, liquid_bbl
 from wellflow.session import materialize, run_dir, staged
 from wellflow.sinks.tables import sink_csv_header
 from wellflow.sources.report_tree import scan_report_tree
@@ -103,6 +105,30 @@ def lease_report_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("MCFProduction").alias("mcf_production"), F.sum("MCFDis").alias("mcf_disposition"))
 
 
+def compare_with_snapshot(rows: DataFrame, cycle: DataFrame) -> DataFrame:
+    """Lease report rows beside the volumes that the lease-cycle snapshot holds for the same lease and month.
+
+    Rows that name no lease or month are left out, repeated ones stay.
+    ``status`` is ``missing`` without snapshot rows, ``equal`` or ``different``.
+    """
+    code = F.when(F.col("WellType") == "Oil", "O").when(F.col("WellType") == "Gas", "G")
+    month = F.try_to_date(F.initcap(F.regexp_extract("Date", MONTH_YEAR, 0)), "MMM yyyy")
+    key = ["OIL_GAS_CODE", "DISTRICT_NAME", "LEASE_NO", "month"]
+    reported = rows.select(code.alias("OIL_GAS_CODE"), F.upper("District").alias("DISTRICT_NAME"), digits_long("LeaseNo").alias("LEASE_NO"),
+                           month.alias("month"), F.col("BBLProduction").alias("report_bbl"), F.col("MCFProduction").alias("report_mcf")
+                           ).where("OIL_GAS_CODE IS NOT NULL AND LEASE_NO IS NOT NULL AND month IS NOT NULL")
+    held = (cycle.withColumn("month", F.try_to_date(F.col("CYCLE_YEAR_MONTH").cast("string"), "yyyyMM")).groupBy(*key)
+            .agg(F.sum(liquid_bbl()).alias("snapshot_bbl"), F.sum(gas_mcf()).alias("snapshot_mcf")))
+    same = (F.col("report_bbl") == F.col("snapshot_bbl")) & (F.col("report_mcf") == F.col("snapshot_mcf"))
+    status = F.when(F.col("snapshot_bbl").isNull(), "missing").when(same, "equal").otherwise("different")
+    return reported.join(held, key, "left").select(*key, "report_bbl", "snapshot_bbl", "report_mcf", "snapshot_mcf", status.alias("status"))
+
+
+def lease_report_snapshot_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks the volumes in the lease reports against the Texas lease-cycle snapshot, month by month."""
+    return compare_with_snapshot(lease_report_ingest(spark, data_dir), read_table(spark, data_dir, "tx_lease_cycle"))
+
+
 OIL_CODES = [f"OilDis{i}" for i in range(10)] + ["OilDisNc"]
 
 

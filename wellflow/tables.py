@@ -23,6 +23,9 @@ WELL_TABLES = (
     "report_files",
 )
 
+#: Extracts of the states that keep their own layouts.
+STATE_TABLES = ("ak_well_master", "ak_well_production", "ca_gas_wells", "ca_gas_production", "nm_wells", "nm_county_production")
+
 
 def table_path(root: str, name: str) -> str:
     """The path of table ``name`` under ``root``."""
