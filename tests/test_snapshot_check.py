@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from wellflow.plans.reports import compare_with_snapshot
+from wellflow.plans.reports import compare_with_snapshot, lease_report_ingest, lease_report_snapshot_check
 
 
 def test_report_rows_are_compared_by_lease_and_month(spark):
@@ -20,3 +20,13 @@ def test_report_rows_are_compared_by_lease_and_month(spark):
     got = sorted((r["OIL_GAS_CODE"], r["month"], r["status"], r["snapshot_bbl"]) for r in compare_with_snapshot(rows, cycle).collect())
     assert got == [("G", dt.date(2014, 1, 1), "missing", None), ("O", dt.date(2014, 1, 1), "equal", 10), ("O", dt.date(2014, 1, 1), "equal", 10),
                    ("O", dt.date(2014, 2, 1), "different", 10), ("O", dt.date(2014, 3, 1), "missing", None)]
+
+
+def test_every_report_row_that_names_a_lease_and_month_is_checked(spark, data_root):
+    for sample in ("sf0.01", "odd"):
+        rows = lease_report_ingest(spark, f"{data_root}/{sample}").toPandas()
+        months = rows["Date"].str.fullmatch(r"[A-Za-z]{3} [0-9]{4}")
+        named = months & rows["WellType"].isin(["Oil", "Gas"]) & rows["LeaseNo"].str.fullmatch("[0-9]+")
+        got = lease_report_snapshot_check(spark, f"{data_root}/{sample}").toPandas()
+        assert len(got) == named.sum() > 0
+        assert got["report_bbl"].sum() == rows.loc[named, "BBLProduction"].sum()

@@ -111,7 +111,7 @@ def with_preamble(files: DataFrame, kind: ReportKind) -> DataFrame:
     out = files.withColumn("lines", lines).withColumn("closing_at", closing_at)
     pre = F.slice(F.col("lines"), 1, F.col("closing_at") + 1)
     for label in kind.labels + (kind.closing,):
-        hit = F.element_at(F.filter(pre, _label_test(label)), -1)
+        hit = F.try_element_at(F.filter(pre, _label_test(label)), F.lit(-1))
         out = out.withColumn(label, F.coalesce(_label_value(hit, label), F.lit("")))
     return out
 
