@@ -6,7 +6,6 @@ import hashlib
 import os
 import random
 import re
-import zlib
 from collections import Counter
 
 import numpy as np
@@ -119,9 +118,9 @@ def test_packing_is_gapless_whole_and_tight(spark):
     for r in table.collect():
         ids = np.array([*tokens.encode(r.text or "", add_special_tokens=False).ids, 0], "<u4")
         for k in range(0, len(ids), 64):
-            want[(str(r.doc_id), k // 64, k, len(ids[k:k + 64]), zlib.crc32(ids[k:k + 64].tobytes()))] += 1
+            want[(str(r.doc_id), k // 64, k, len(ids[k:k + 64]), ids[k:k + 64].tobytes())] += 1
     ids = ["None" if i != i else str(int(i)) for i in made.doc_id]
-    assert Counter(zip(ids, made.piece, made.start, made.length, made.ids_crc32)) == want
+    assert Counter(zip(ids, made.piece, made.start, made.length, map(bytes, made.ids))) == want
     for _, s in made.sort_values("offset").groupby("sequence_id"):
         assert s.length.sum() <= 64 and list(s.offset) == [0, *s.length.cumsum()[:-1]]
     assert made.sequence_id.nunique() <= 1.05 * made.length.sum() / 64 + 8
@@ -224,4 +223,6 @@ def test_pipeline_stages(spark, data_root):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         made = stage(spark, docs, folder)
         assert made.columns == docs.columns, name
-    assert corpus_pipeline.run(spark, folder).count() > 0 and os.path.exists(folder)
+    packed = corpus_pipeline.run(spark, folder)
+    assert packed.count() > 0 and os.path.exists(folder)
+    assert packed.where("octet_length(ids) = 4 * length").count() == packed.count()

@@ -5,12 +5,12 @@ tasks, and each task packs its own as they come, by bounded-space best fit: a
 fixed number of sequences stay open, a bitset keyed by free space finds the
 one that the piece fills best, and when a new one is needed the fullest is
 closed. What is still open at a task's end is packed once more, longest piece
-first. A task holds no more than its open sequences.
+first. A task holds no more than its open sequences. Each piece carries its
+token ids, so the result holds the sequences themselves.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import count, islice
@@ -28,7 +28,7 @@ from wellflow.llm.word_bpe import word_encoder
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 512
 #: Rows of an Arrow batch that leaves a task.
-BATCH_ROWS = 10_000
+BATCH_ROWS = 2_000
 #: The id that ends each document.
 END = np.zeros(1, "<u4").tobytes()
 
@@ -37,12 +37,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKE
     """Every document's ids and the end id, cut into pieces of at most ``size``.
 
     Columns: ``doc_id``, the row key, ``piece``, ``start``, ``length`` and
-    ``ids_crc32`` (of the ids as unsigned little-endian 32-bit numbers). A null
-    or empty text is the end id alone.
+    ``ids`` (binary: unsigned little-endian 32-bit numbers). A null or empty
+    text is the end id alone.
     """
-    arrow = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]))
+    arrow = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]))
 
-    @F.arrow_udf("array<struct<piece int, start long, length long, ids_crc32 long>>")
+    @F.arrow_udf("array<struct<piece int, start long, length long, ids binary>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = word_encoder(tokenizer_file)
         for texts in batches:
@@ -50,7 +50,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKE
             for t in texts:
                 ids = encoder.encode(t.as_py()) + END
                 parts = (ids[i:i + 4 * size] for i in range(0, len(ids), 4 * size))
-                out.append([{"piece": i, "start": i * size, "length": len(p) // 4, "ids_crc32": zlib.crc32(p)}
+                out.append([{"piece": i, "start": i * size, "length": len(p) // 4, "ids": p}
                             for i, p in enumerate(parts)])
             yield pa.array(out, arrow)
 
@@ -148,5 +148,8 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, most: int = OPEN_SEQUEN
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences."""
+    """The packed sequences, one row for each piece of a document in them.
+
+    A sequence is the ``ids`` of the rows with its ``sequence_id``, in order of ``offset``.
+    """
     return pack(token_pieces(docs, tokenizer_file, size), size).drop(*ROW_KEY)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellflow.llm import byte_bpe, chat, kmeans_tree, lattice, licenses, packing, pii, simhash, suffix_dedup, toxicity
 from wellflow.tables import read_table
@@ -42,8 +43,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each document lies in training sequences of 2048 tokens."""
-    return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer_dir), 2048)
+    """Where each document lies in training sequences of 2048 tokens, with a digest of the ids there."""
+    packed = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer_dir), 2048)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
