@@ -85,3 +85,16 @@ def test_each_speaker_becomes_the_assistant(spark):
     assert [ann.text[m.start:m.end] for m in ann["mask"]] == ["Hi é<|end|>", "Bye<|end|>"]
     assert [made[1, "bob"].text[m.start:m.end] for m in made[1, "bob"]["mask"]] == ["Hello<|end|>"]
     assert chat.rotate_speakers(table.where("false")).count() == 0
+
+
+def test_parts_of_a_long_dialogue_know_all_speakers_and_system_messages(spark):
+    # A conversation made up for the test; bob is silent in the second part, and nobody speaks in the third.
+    turns = [(0, "system", "Be kind."), (1, "ann", "Hi"), (2, "bob", "Hello"), (3, "ann", "So"), (4, "ann", "Bye"), (6, "system", "End.")]
+    for conv in (1, None):
+        table = spark.createDataFrame([(conv, *t) for t in turns], "conv_id long, turn long, role string, text string")
+        made = {(r.part, r.speaker): r for r in chat.rotate_speakers(table, part_turns=3).collect()}
+        assert set(made) == {(p, s) for p in range(3) for s in ("ann", "bob")}
+        bob = made[1, "bob"]
+        assert bob.text == "<|system|>\nBe kind.<|end|>\n<|user name=ann|>\nSo<|end|>\n<|user name=ann|>\nBye<|end|>\n"
+        assert (bob.n_messages, bob["mask"]) == (3, [])
+        assert made[2, "ann"].text == "<|system|>\nBe kind.<|end|>\n<|system|>\nEnd.<|end|>\n"

@@ -4,6 +4,10 @@ For every participant there is a version of the dialogue in which that speaker
 is the assistant and all others are users with their names. Only what the
 assistant says is to be learned; its places in the rendered text are the mask.
 System messages belong to every version and to no participant.
+
+Long dialogues are rendered in parts. Every participant of the dialogue has a
+version of each part, also where they are silent, and each part begins with
+the system messages of the earlier ones.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ def _header(message: Column, speaker: Column) -> Column:
 
 
 def rotate_speakers(conversations: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """One row for each dialogue part and each of its speakers.
+    """One row for each part of a dialogue and each speaker of the dialogue.
 
     Columns: ``conv_id``, ``part``, ``speaker``, ``n_messages``, the rendered
     ``text`` and ``mask``, the spans (characters, end exclusive) that the
@@ -31,15 +35,26 @@ def rotate_speakers(conversations: DataFrame, part_turns: int = PART_TURNS) -> D
 
     Messages follow in order of turn, then role and text. A repeated message
     counts once. Null texts are empty, null roles speak as ``unknown``, and
-    messages without a turn come first. A part without any participant gives no row.
+    messages without a turn come first. A dialogue without any participant gives no row.
     """
     role = F.when(F.trim("role") == "", None).otherwise(F.col("role"))
     messages = conversations.select(
         "conv_id", F.floor(F.coalesce("turn", F.lit(0)) / part_turns).alias("part"), "turn",
-        F.coalesce(role, F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).distinct()
-    speakers = F.array_distinct(F.transform(F.filter("messages", lambda m: m["role"] != "system"), lambda m: m["role"]))
-    parts = (messages.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("messages"))
-             .withColumn("speaker", F.explode(speakers)))
+        F.coalesce(role, F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    # Only names, part numbers and earlier system messages are joined by dialogue; texts meet by part.
+    parts = messages.select(F.col("conv_id").alias("conv"), F.col("part").alias("in_part")).distinct()
+    same = F.col("conv").eqNullSafe(F.col("conv_id"))
+    system = F.col("role") == "system"
+    message, nobody = F.struct("turn", "role", "text").alias("message"), F.lit(None).cast("string").alias("speaker")
+    nothing = F.lit(None).cast("struct<turn: long, role: string, text: string>").alias("message")
+    speakers = parts.join(messages.where(~system).select("conv_id", "role").distinct(), same)
+    earlier = parts.join(messages.where(system).distinct(), same & (F.col("part") < F.col("in_part")))
+    rows = (messages.select("conv_id", "part", message, nobody)
+            .union(earlier.select("conv_id", "in_part", message, nobody))
+            .union(speakers.select("conv_id", "in_part", nothing, F.col("role").alias("speaker"))))
+    parts = (rows.groupBy("conv_id", "part")
+             .agg(F.array_sort(F.collect_set("message")).alias("messages"), F.collect_set("speaker").alias("speakers"))
+             .withColumn("speaker", F.explode("speakers")))
     speaker = F.col("speaker")
     pieces = F.transform("messages", lambda m: F.struct(
         _header(m, speaker).alias("head"), F.concat(m["text"], F.lit("<|end|>\n")).alias("body"), (m["role"] == speaker).alias("own")))
