@@ -203,6 +203,41 @@ def test_license_notices(spark):
     assert found == {**dict(enumerate(lines.values())), 9: [], None: []}
 
 
+WRAPPED = {
+    """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or""": ["gpl"],
+    """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either""": ["lgpl"],
+    """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as published
+by the Free Software Foundation, either version 3 of the License, or""": ["agpl"],
+    """ * This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/.""": ["mpl-2.0"],
+    "Released under the MIT License.\nLicensed under CC BY 4.0.": ["cc-by", "mit"],
+    "This Source Code Form is subject to\n\nsome rain. The Mozilla office": []}
+
+
+def test_wrapped_license_notices(spark):
+    table = spark.createDataFrame([(i, f"Some text.\n{t}\nMore.") for i, t in enumerate(WRAPPED)], "doc_id long, text string")
+    found = {r.doc_id: r for r in licenses.scan_licenses(table).collect()}
+    assert {i: r.families for i, r in found.items()} == dict(enumerate(WRAPPED.values()))
+    assert [n.paragraph for n in found[4].notices] == ["Licensed under CC BY 4.0.", "Released under the MIT License."]
+
+
+def test_license_notices_without_the_word(spark):
+    lines = {"Released under CC BY 4.0.": ["cc-by"], "Available under CC BY-SA 4.0.": ["cc-by-sa"], "Distributed under GPL v3": ["gpl"]}
+    table = spark.createDataFrame([(i, f"Some text.\n{t}\nMore.") for i, t in enumerate(lines)], "doc_id long, text string")
+    assert {r.doc_id: r.families for r in licenses.scan_licenses(table).collect()} == dict(enumerate(lines.values()))
+
+
+def test_every_known_license_notice_is_looked_at():
+    assert all(re.search(licenses.CUES, t) for family, notices in licenses.NOTICES.items() if family != "unknown" for t in notices)
+    assert not re.search(licenses.CUES, "Er kam mit dem Zug in die Stadt.")
+
+
 def test_empty_and_odd_tables(spark):
     words, ranks = tokenizer_file("word_bpe_49k.json"), tokenizer_file("byte_bpe_50k.tiktoken")
     labels = spark.createDataFrame([(1, 1, 0), (2, 0, None), (None, 1, 1)], "doc_id long, quality int, toxic int")

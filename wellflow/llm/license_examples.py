@@ -15,14 +15,18 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
         "Released under the GNU General Public License, version 2 or later.",
+        "Released under GPL v3.",
+        "Available under the GPL, version 2.",
         "SPDX-License-Identifier: GPL-3.0-only"],
     "lgpl": [
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
         "Distributed under the terms of the GNU Lesser General Public License.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
         "SPDX-License-Identifier: LGPL-2.1-or-later"],
     "agpl": [
         "Licensed under the GNU Affero General Public License, version 3.",
         "Released under the terms of the GNU Affero General Public License.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
         "SPDX-License-Identifier: AGPL-3.0-only"],
     "bsd": [
         "Released under the BSD 3-Clause License.",

@@ -4,25 +4,35 @@ A logistic regression over word n-grams, trained on a small table of notices,
 gives each paragraph that speaks of rights a probability for every licence
 family and for none of them. A family is reported when it is likely enough and
 the paragraph also holds most of the n-grams of one of that family's notices.
+Notices are often wrapped, so a paragraph is a line or a run of a few lines,
+and the shortest run that shows a family stands for it.
 Everything here is DataFrame operations; the model is a table of n-grams no
 larger than the notices, joined to the paragraphs' own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add, or_
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellflow.llm.license_examples import NOTICES
 from wellflow.llm.rows import ROW_KEY, row_key
 
-#: Beginnings of words one of which every notice holds; other paragraphs are not looked at.
-CUES = ("licen", "copyright", "permission", "redistribution", "public domain", "rights reserved", "proprietary")
+#: Words of rights and names of licences, one of which every notice holds; other paragraphs are not looked at.
+#: ``mit`` is a common word in German, so that name counts after ``under`` only.
+CUES = (r"(?i)licen|copyright|permission|redistribut|public\W+domain|rights\W+reserved|proprietary|unencumbered|creative\W+commons"
+        r"|\b(?:spdx|gnu\b|[al]?gpl|cc[ \n-]\W*by|cc0|mozilla|mpl[ v2-]|apache|bsd|under (?:the )?mit\b)")
+#: Lower-case strings one of which is in every text that holds a cue: quicker to look for in long texts.
+STEMS = ("licen", "copyright", "permission", "redistribut", "domain", "reserved", "proprietary", "unencumbered", "commons", "spdx", "gnu",
+         "gpl", "cc ", "cc-", "cc\n", "cc0", "mozilla", "mpl ", "mplv", "mpl2", "mpl-", "apache", "bsd", "under mit", "under the mit")
+#: Lines that a wrapped notice may take.
+RUN_LINES = 4
 GRAM_WORDS = 3
 LIKELY = 0.5
 COVERED = 0.6
@@ -30,15 +40,20 @@ COVERED = 0.6
 _WORDS = r"([\p{L}\p{N}]+)"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once and not again for each element that a lambda makes."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def word_grams(text: Column) -> Column:
     """Distinct n-grams of one to ``GRAM_WORDS`` lower-case words."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(_WORDS), 1)
-
     def of(n: int, w: Column) -> Column:
         return F.transform(F.sequence(F.lit(1), F.size(w) - n + 1), lambda i: F.array_join(F.slice(w, i, n), " "))
 
-    grams = [F.when(F.size(words) >= n, of(n, words)).otherwise(F.array().cast("array<string>")) for n in range(1, GRAM_WORDS + 1)]
-    return F.array_distinct(F.concat(*grams))
+    def grams(w: Column) -> Column:
+        return F.concat(*[F.when(F.size(w) >= n, of(n, w)).otherwise(F.array().cast("array<string>")) for n in range(1, GRAM_WORDS + 1)])
+
+    return F.array_distinct(_once(F.regexp_extract_all(F.lower(text), F.lit(_WORDS), 1), grams))
 
 
 def train(spark: SparkSession) -> tuple[DataFrame, list[str], list[float]]:
@@ -62,43 +77,70 @@ def train(spark: SparkSession) -> tuple[DataFrame, list[str], list[float]]:
 
 def _speaks_of_rights(text: Column) -> Column:
     lower = F.lower(text)
-    return F.coalesce(reduce(or_, [F.contains(lower, F.lit(c)) for c in CUES]), F.lit(False))
+    return F.coalesce(reduce(or_, [F.contains(lower, F.lit(c)) for c in STEMS]) & F.rlike(text, F.lit(CUES)), F.lit(False))
+
+
+def _runs(text: Column) -> Column:
+    """Runs of up to ``RUN_LINES`` lines, none without a word, that speak of rights: ``first``, ``last`` and ``paragraph``."""
+    def from_line(lines: Column, i: Column, n: int) -> Column:
+        own = F.slice(lines, i, n)
+        whole = (i + n - 1 <= F.size(lines)) & F.forall(own, lambda t: F.rlike(t, F.lit(_WORDS)))
+        return F.when(whole & _speaks_of_rights(F.array_join(own, "\n")), F.struct(
+            i.alias("first"), (i + n - 1).alias("last"), F.array_join(own, "\n").alias("paragraph")))
+
+    runs = _once(F.split(text, "\n"), lambda lines: F.transform(
+        F.sequence(F.lit(1), F.size(lines)), lambda i: F.array(*[from_line(lines, i, n) for n in range(1, RUN_LINES + 1)])))
+    return F.filter(F.flatten(runs), lambda r: r.isNotNull())
 
 
 def classify_paragraphs(paragraphs: DataFrame) -> DataFrame:
-    """``family`` and ``probability`` of each distinct ``paragraph``; ``unknown`` where no family is
-    likely or none of its notices is mostly there."""
+    """``family`` and ``probability`` of each distinct ``paragraph``, by its digest ``key``; ``unknown`` where
+    no family is likely or none of its notices is mostly there."""
     model, families, offsets = train(paragraphs.sparkSession)
-    grams = (paragraphs.select("paragraph").distinct()
-             .select("paragraph", F.explode(word_grams(F.col("paragraph"))).alias("gram")).join(model, "gram"))
-    sums = grams.groupBy("paragraph").agg(
+    grams = (paragraphs.select("key", "paragraph").dropDuplicates(["key"])
+             .select("key", F.explode(word_grams(F.col("paragraph"))).alias("gram")).join(F.broadcast(model), "gram"))
+    sums = grams.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(F.col("weights")[i]).alias(f"s{i}") for i in range(len(families))])
     odds = [F.exp(F.col(f"s{i}") / F.sqrt("n") + F.lit(offsets[i])) for i in range(len(families))]
     best = F.greatest(*[F.struct(x.alias("odds"), F.lit(i).alias("family")) for i, x in enumerate(odds)])
-    likeliest = sums.select("paragraph", best.alias("best"), reduce(add, odds).alias("all")).select(
-        "paragraph", F.col("best.family").alias("family"), (F.col("best.odds") / F.col("all")).alias("probability"))
-    covered = (grams.select("paragraph", F.explode("notices").alias("own")).groupBy("paragraph", "own")
+    likeliest = sums.select("key", best.alias("best"), reduce(add, odds).alias("all")).select(
+        "key", F.col("best.family").alias("family"), (F.col("best.odds") / F.col("all")).alias("probability"))
+    covered = (grams.select("key", F.explode("notices").alias("own")).groupBy("key", "own")
                .agg((F.count(F.lit(1)) / F.col("own.size")).alias("covered"))
-               .groupBy("paragraph", F.col("own.family").alias("family")).agg(F.max("covered").alias("covered")))
+               .groupBy("key", F.col("own.family").alias("family")).agg(F.max("covered").alias("covered")))
     sure = (F.col("probability") >= LIKELY) & (F.col("covered") >= COVERED)
-    return likeliest.join(covered, ["paragraph", "family"], "left").select(
-        "paragraph", F.when(sure, F.get(F.lit(families), F.col("family"))).otherwise("unknown").alias("family"), "probability")
+    return likeliest.join(covered, ["key", "family"], "left").select(
+        "key", F.when(sure, F.get(F.lit(families), F.col("family"))).otherwise("unknown").alias("family"), "probability")
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, its licence ``families`` in order of name, and its ``notices``.
 
-    A notice is a paragraph (line) that speaks of rights, with its family and
-    probability. Documents without one, null and empty texts have empty lists.
+    A notice is a paragraph that speaks of rights, with its family and
+    probability: the fewest neighbouring lines that show the family, or a line
+    that speaks of rights and belongs to no such run, as ``unknown``. Documents
+    without one, null and empty texts have empty lists.
     """
     rows = docs.select("doc_id", *row_key(), "text")
-    lines = F.filter(F.split("text", "\n"), _speaks_of_rights)
-    spoken = (rows.where(_speaks_of_rights(F.col("text"))).select(*ROW_KEY, F.explode(F.array_distinct(lines)).alias("paragraph")).distinct())
-    kind = "array<struct<paragraph: string, family: string, probability: double>>"
-    found = (spoken.join(classify_paragraphs(spoken), "paragraph", "left")
-             .groupBy(*ROW_KEY).agg(F.array_sort(F.collect_list(F.struct(
-                 "paragraph", F.coalesce("family", F.lit("unknown")).alias("family"), F.coalesce("probability", F.lit(0.0)).alias("probability")))).alias("notices")))
-    notices = F.coalesce("notices", F.array().cast(kind))
+    spoken = (rows.where(_speaks_of_rights(F.col("text"))).select(*ROW_KEY, F.explode(_runs(F.col("text"))).alias("run"))
+              .select(*ROW_KEY, "run.*", F.md5("run.paragraph").alias("key")))
+    family, probability = F.coalesce("family", F.lit("unknown")), F.coalesce("probability", F.lit(0.0))
+    known = spoken.join(classify_paragraphs(spoken), "key", "left").withColumns({"family": family, "probability": probability})
+    # Runs are short, so only those that begin a few lines away can lie within or around one.
+    near = Window.partitionBy(*ROW_KEY).orderBy("first").rangeBetween(1 - RUN_LINES, RUN_LINES - 1)
+    run = F.struct("first", "last", "family")
+    lone = (F.col("family") == "unknown") & (F.col("first") == F.col("last"))
+
+    def rules_out(r: Column) -> Column:
+        within = (r["first"] >= F.col("first")) & (r["last"] <= F.col("last")) & (r["last"] - r["first"] < F.col("last") - F.col("first"))
+        around = (r["first"] <= F.col("first")) & (r["last"] >= F.col("last"))
+        return F.when(lone, around).otherwise(within & (r["family"] == F.col("family")))
+
+    found = (known.where((F.col("family") != "unknown") | (F.col("first") == F.col("last")))
+             .withColumn("others", F.collect_set(F.when(F.col("family") != "unknown", run)).over(near))
+             .where(~F.exists("others", rules_out))
+             .groupBy(*ROW_KEY).agg(F.array_sort(F.collect_set(F.struct("paragraph", "family", "probability"))).alias("notices")))
+    notices = F.coalesce("notices", F.array().cast("array<struct<paragraph: string, family: string, probability: double>>"))
     return (rows.select("doc_id", *ROW_KEY).join(found, ROW_KEY, "left")
             .select("doc_id", F.array_sort(F.array_distinct(F.filter(F.transform(notices, lambda n: n["family"]), lambda f: f != "unknown"))).alias("families"),
                     notices.alias("notices")))
