@@ -12,7 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellflow.llm import byte_bpe, chat, kmeans_tree, lattice, licenses, packing, pii, simhash, suffix_dedup, toxicity
+from wellflow.llm import (
+    byte_bpe,
+    chat,
+    kmeans_tree,
+    lattice,
+    lexicon_bpe,
+    licenses,
+    packing,
+    pii,
+    resampling,
+    simhash,
+    suffix_dedup,
+    toxicity,
+)
 from wellflow.tables import read_table
 
 
@@ -72,3 +85,14 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans of personal data in every document."""
     return pii.span_digests(read_table(spark, data_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document reads like the benchmark texts, and the rank of the twentieth part that is drawn."""
+    docs, target = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return resampling.importance_ranks(docs, target, 5).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def lexicon_encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to, by way of a lexicon of frequent words."""
+    return lexicon_bpe.round_trip_digests(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
