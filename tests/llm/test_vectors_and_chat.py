@@ -67,6 +67,26 @@ def test_nearest_vectors_reach_recall_with_exact_scores(spark, data_root):
         assert hits / total >= 0.9
 
 
+def test_repeated_rows_and_other_lengths_give_different_neighbours(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.standard_normal((60, 4)))]
+    rows += rows[:30] * 12 + [(100 + i, v.tolist()) for i, v in enumerate(rng.standard_normal((5, 3)))]
+    found = kmeans_tree.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id % 20 = 0", 10).toPandas()
+    near = found.sort_values("rank").groupby("query_id")["vec_id"].agg(list).to_dict()
+    x = np.array([v for _, v in rows[:60]])
+    want = {q: [i for i in np.argsort(np.linalg.norm(x - x[q], axis=1), kind="stable").tolist() if i != q][:10] for q in (0, 20, 40)}
+    assert {q: near[q] for q in want} == want and sorted(near[100]) == [101, 102, 103, 104]
+
+
+def test_queries_far_from_small_leaves_still_find_enough(spark, monkeypatch):
+    monkeypatch.setattr(kmeans_tree, "LEAF_ROWS", 2)
+    monkeypatch.setattr(kmeans_tree.grow, "__defaults__", (12, 2))
+    monkeypatch.setattr(kmeans_tree, "calibrate", lambda tree, *_: tree)  # one leaf each
+    table = _embeddings(spark)
+    found = kmeans_tree.nearest(table, "vec_id % 20 = 0", 10).groupBy("query_id").count().collect()
+    assert len(found) > 20 and {r["count"] for r in found} == {10}
+
+
 def test_empty_embeddings(spark):
     none = _embeddings(spark).where("false")
     assert lattice.near_vectors(none).count() == 0 and kmeans_tree.nearest(none, "true").count() == 0
