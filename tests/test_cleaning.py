@@ -58,8 +58,8 @@ def test_text(spark):
     assert one(spark, decode_slant("v"), "h") == "h"
     assert one(spark, decode_slant("v"), None) is None
     assert one(spark, normalize_name("v"), "  acme \t oil   co ") == "ACME OIL CO"
-    assert one(spark, is_blank("v"), "  ") is True and one(spark, is_blank("v"), None) is True
-    assert one(spark, is_blank("v"), "x") is False
+    assert one(spark, is_blank("v"), "") is True and one(spark, is_blank("v"), None) is True
+    assert one(spark, is_blank("v"), "x") is False and one(spark, is_blank("v"), "  ") is False  # spaces are text
     for text, want in {"-102.55": True, "47": True, ".5": True, "47.1.2": False, "": False, None: False,
                        "N/A": False}.items():
         assert one(spark, is_decimal_text("v"), text) is want, text

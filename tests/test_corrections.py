@@ -7,9 +7,14 @@ import json
 import os
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
+from wellflow import session
 from wellflow.operators import reports as R
 from wellflow.plans import decline, production, reports, warehouse
-from wellflow.sinks.tables import sink_table
+from wellflow.session import materialize, warehouse_database
+from wellflow.sinks.tables import replace_table, sink_table
 from wellflow.sources.files import slice_conditions
 from wellflow.streaming import jobs
 
@@ -52,10 +57,31 @@ def test_staging_without_reports_and_with_wrong_types(spark, scratch_dir):
 
 
 def test_results_of_two_runs_stay_readable(spark):
-    spark.sql("CREATE DATABASE IF NOT EXISTS wellflow_runs")
-    first = sink_table(spark.range(3).toDF("n"), "wellflow_runs.numbers")
-    second = sink_table(spark.range(5).toDF("n"), "wellflow_runs.numbers")
-    assert (first.count(), second.count(), spark.table("wellflow_runs.numbers").count()) == (3, 5, 5)
+    db = warehouse_database(spark, "wellflow_runs")
+    first = sink_table(spark.range(3).toDF("n"), f"{db}.numbers")
+    second = sink_table(spark.range(5).toDF("n"), f"{db}.numbers")
+    assert (first.count(), second.count(), spark.table(f"{db}.numbers").count()) == (3, 5, 5)
+    assert [(t.name, t.tableType) for t in spark.catalog.listTables(db)] == [("numbers", "MANAGED")]
+
+
+def test_a_failed_write_leaves_the_table_as_it_was(spark):
+    db = warehouse_database(spark, "wellflow_failed")
+    sink_table(spark.range(3).toDF("n"), f"{db}.numbers")
+    with pytest.raises(Exception, match="made up"):
+        replace_table(spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("made up"))).alias("n")), f"{db}.numbers")
+    assert spark.table(f"{db}.numbers").count() == 3
+
+
+def test_intermediate_results_expire(spark):
+    old = materialize(spark.range(3), "expiring")
+    folder = old.inputFiles()[0].removeprefix("file://").rsplit("/", 1)[0]
+    assert os.path.isdir(folder)
+    spark.conf.set(session.KEEP_HOURS[0], "0")
+    try:
+        assert materialize(spark.range(4), "expiring").count() == 4
+    finally:
+        spark.conf.unset(session.KEEP_HOURS[0])
+    assert not os.path.exists(folder)
 
 
 def test_streams_read_table_folders_and_go_on(spark, data_root, scratch_dir):

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellflow.session import staged
+from wellflow.session import hadoop_path, staged
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -37,10 +37,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     into place on commit, and leave no ``_SUCCESS`` marker, so the folder's
     existence is the test.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    files, folder = hadoop_path(spark, path)
+    return files.exists(folder)
 
 
 def only_partitions(table: DataFrame, batch: DataFrame, partition_col: str) -> DataFrame:

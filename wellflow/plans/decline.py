@@ -163,7 +163,7 @@ def forecast(wm: DataFrame, horizon: int = 12, half_life_months: float = 12.0, m
     before the data's end are forecast at zero.
     """
     last = wm.groupBy("api_no").agg(F.max("month").alias("last_month"))
-    end = wm.agg(F.max("month").alias("data_end"))
+    end = wm.select(F.max("month")).scalar()
     rows = (wm.join(last, "api_no")
             .withColumn("t", months_between_months(F.col("month"), F.col("last_month")).cast("double"))
             .withColumn("w", F.pow(F.lit(0.5), -F.col("t") / half_life_months)))
@@ -173,7 +173,7 @@ def forecast(wm: DataFrame, horizon: int = 12, half_life_months: float = 12.0, m
         aggs += [F.count(w).alias(f"{s}_n"), F.sum(w).alias(f"{s}_w"), F.sum(w * t).alias(f"{s}_t"),
                  F.sum(w * y).alias(f"{s}_y"), F.sum(w * t * t).alias(f"{s}_tt"), F.sum(w * t * y).alias(f"{s}_ty"),
                  (F.sum(F.col("w") * F.col(s)) / F.sum(F.when(F.col(s).isNotNull(), F.col("w")))).alias(f"{s}_avg")]
-    fit = rows.groupBy("api_no", "last_month").agg(*aggs).join(F.broadcast(end))
+    fit = rows.groupBy("api_no", "last_month").agg(*aggs).withColumn("data_end", end)
     out = (fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
            .withColumn("silent", months_between_months(F.col("data_end"), F.col("last_month"))))
     ahead = F.col("silent") + F.col("horizon")

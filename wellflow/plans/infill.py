@@ -48,10 +48,9 @@ def infill_impact(well_month: DataFrame, locations: DataFrame, within_km: float
     """
     oil = well_month.select("api_no", "month", "oil_bbl")
     starts = oil.where("oil_bbl > 0").groupBy("api_no").agg(F.min("month").alias("start"))
-    end = oil.agg(F.max("month").alias("end"))  # one row
+    end = oil.select(F.max("month")).scalar()
     wells = starts.join(locations.withColumnRenamed("API_NO", "api_no"), "api_no")
-    pairs = (near_pairs(wells, within_km).join(F.broadcast(end), F.add_months("start_month", SPAN_MONTHS - 1) <= F.col("end"))
-             .drop("end"))
+    pairs = near_pairs(wells, within_km).where(F.add_months("start_month", SPAN_MONTHS - 1) <= end)
     months = oil.where("oil_bbl > 0").withColumnRenamed("api_no", "old_api_no")
     around = ((F.col("p.old_api_no") == F.col("m.old_api_no"))
               & (F.col("month") >= F.add_months("start_month", -SPAN_MONTHS)) & (F.col("month") < F.add_months("start_month", SPAN_MONTHS)))

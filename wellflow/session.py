@@ -8,15 +8,21 @@ on a machine-local disk.
 
 from __future__ import annotations
 
+import atexit
 import os
 import shutil
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+#: Setting that says after how many hours intermediate results may be deleted, and its default.
+KEEP_HOURS = ("spark.wellflow.keepHours", "168")
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -64,21 +70,56 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def warehouse_database(spark: SparkSession, name: str) -> str:
-    """Creates (if needed) a database in the configured warehouse folder (``spark.sql.warehouse.dir``)."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
+    """Creates (if needed) a database in the configured warehouse folder (``spark.sql.warehouse.dir``).
+
+    A new database gets a folder of its own: without a lasting metastore, an
+    earlier session's tables may still lie where its namesake was.
+    """
+    if not spark.catalog.databaseExists(name):
+        home = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{home}/{name}-{uuid.uuid4().hex[:8]}.db'")
     return name
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds ``path``, and the path as one of its objects."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+#: Folders of intermediate results that this process wrote: when, and the file system and path of each.
+_intermediate: list[tuple[float, tuple]] = []
+
+
+def _delete_older_than(seconds: float) -> None:
+    while _intermediate and time.time() - _intermediate[0][0] >= seconds:
+        _, (files, path) = _intermediate.pop(0)
+        files.delete(path, True)
+
+
+@atexit.register
+def _delete_all() -> None:
+    try:
+        _delete_older_than(0)
+    except (Py4JError, OSError):
+        pass  # the session's JVM has ended already
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Writes ``df`` once as Parquet under the shared checkpoint folder and reads it back.
 
     This cuts the lineage the way a reliable checkpoint does, so a lost
     executor never forces a rerun of the plan behind it, but in a single
     columnar write instead of computing the plan a second time.
+
+    The files stay readable for as many hours as the setting ``KEEP_HOURS``
+    says, or until the process ends, which then deletes them.
     """
     spark = df.sparkSession
+    _delete_older_than(3600 * float(spark.conf.get(*KEEP_HOURS)))
     path = run_dir(spark, name)
     df.write.parquet(path)
+    _intermediate.append((time.time(), hadoop_path(spark, path)))
     return spark.read.parquet(path)
 
 
@@ -96,9 +137,8 @@ def staged(df: DataFrame, name: str = "stage") -> Iterator[DataFrame]:
     try:
         yield spark.read.parquet(path)
     finally:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+        files, folder = hadoop_path(spark, path)
+        files.delete(folder, True)
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -9,11 +9,14 @@ the CSV is exported from it, so the plan runs a single time.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wellflow.operators.latest import table_exists
+from wellflow.session import materialize
 
 # Options that make Spark's CSV writer lossless for text: doubled quotes as the
 # escape, no trimming, and a null token that never occurs in the data.
@@ -31,19 +34,29 @@ CSV_READ_OPTIONS = {
 
 
 def sink_table(df: DataFrame, name: str) -> DataFrame:
-    """Writes ``df`` to Parquet files of its own and points table ``database.table`` at them.
+    """Replaces managed table ``database.table`` by the rows of ``df`` and returns them.
 
-    The files lie in the database's warehouse folder. Results of earlier runs
-    stay readable; the table always shows the latest. Returns this run's rows.
+    ``df`` runs once, into files of its own, which the returned rows are read
+    from. They stay readable while later runs replace the table, until
+    intermediate results expire (see ``wellflow.session.materialize``).
     """
-    spark = df.sparkSession
+    rows = materialize(df, name.split(".")[1])
+    replace_table(rows, name)
+    return rows
+
+
+def replace_table(rows: DataFrame, name: str) -> None:
+    """Fills a new managed table and gives it the name ``database.table`` once it is complete.
+
+    Until then, the earlier table stays as it was, so a failed write loses
+    nothing. The catalog deletes the earlier table's files.
+    """
+    spark = rows.sparkSession
     database, table = name.split(".")
-    home = spark.sql(f"DESCRIBE DATABASE `{database}`").where("info_name = 'Location'").first()["info_value"]
-    path = f"{home}/{table}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    fresh = f"`{database}`.`{table}_{uuid.uuid4().hex[:12]}`"
+    rows.write.format("parquet").saveAsTable(fresh)
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
-    spark.catalog.createTable(f"`{database}`.`{table}`", path=path, source="parquet")
-    return spark.read.parquet(path)
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO `{database}`.`{table}`")
 
 
 def sink_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists",
@@ -72,17 +85,30 @@ def sink_csv_header(df: DataFrame, path: str) -> bool:
 
 
 def publish_table_and_csv(spark: SparkSession, df: DataFrame, table: str, csv_path: str) -> DataFrame:
-    """Writes ``df`` as table ``table`` and exports it as headerless CSV."""
-    published = sink_table(df, table)
-    sink_csv(published, csv_path, header=False, mode="overwrite")
+    """Writes ``df`` as managed table ``table`` and as headerless CSV.
+
+    Both are filled from the same files at the same time, so neither leaves
+    the cluster idle at its end.
+    """
+    published = materialize(df, table.split(".")[1])
+    with ThreadPoolExecutor(2) as both:
+        jobs = [both.submit(inheritable_thread_target(spark)(write)) for write in (
+            lambda: replace_table(published, table), lambda: sink_csv(published, csv_path, header=False, mode="overwrite"))]
+        for job in jobs:
+            job.result()
     return published
 
 
 def declare_csv_table(spark: SparkSession, name: str, schema: StructType, location: str,
-                      header: bool = False) -> None:
-    """Declares a catalog table over CSV files at ``location`` (data stays in place)."""
+                      header: bool = False, empty_as_null: bool = False) -> None:
+    """Declares a catalog table over CSV files at ``location`` (data stays in place).
+
+    Empty fields are read as empty text, or as null with ``empty_as_null``.
+    """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     opts = {**CSV_READ_OPTIONS, "header": str(header).lower()}
+    if empty_as_null:
+        opts["nullValue"] = ""
     opt_sql = ", ".join(f"'{k}' '{v.replace(chr(92), chr(92) * 2)}'" for k, v in opts.items())
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({cols}) USING csv OPTIONS ({opt_sql}) LOCATION '{location}'")
