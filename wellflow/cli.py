@@ -49,11 +49,13 @@ def main(argv: list[str] | None = None) -> int:
     if not (args.job and args.data_dir and args.out) or args.job not in table:
         parser.error("give a job from --list, a data folder and an output folder")
     from wellflow.session import build_session
+    from wellflow.tables import counted, row_count
     spark = build_session(app_name=f"wellflow-{args.job}")
     if args.target and "target" not in inspect.signature(table[args.job]).parameters:
         parser.error(f"{args.job} keeps no target folder")
     kept = {"target": args.target} if args.target else {}
-    table[args.job](spark, args.data_dir, **kept).write.mode(args.mode).parquet(args.out)
+    counted(table[args.job](spark, args.data_dir, **kept), "written").write.mode(args.mode).parquet(args.out)
+    print(f"{row_count('written')} rows written to {args.out}")
     return 0
 
 

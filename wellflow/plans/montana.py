@@ -18,7 +18,7 @@ from wellflow.functions import digits_long, is_blank, month_from_mdy, normalize_
 from wellflow.operators.components import connected_components
 from wellflow.operators.runs import number_runs
 from wellflow.plans.production import mt_latest_versions
-from wellflow.tables import read_table
+from wellflow.tables import counted, read_table
 
 
 def _mt(spark, data_dir):
@@ -132,9 +132,8 @@ def history_production(prod: DataFrame, lease: DataFrame, wells: DataFrame, sear
 
 def montana_history_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four-way Montana history join over the raw tables."""
-    return history_production(_mt(spark, data_dir), read_table(spark, data_dir, "mt_lease_production"),
-                              read_table(spark, data_dir, "mt_well_data"),
-                              read_table(spark, data_dir, "mt_well_search"))
+    tables = (read_table(spark, data_dir, f"mt_{t}") for t in ("well_production", "lease_production", "well_data", "well_search"))
+    return counted(history_production(*tables), "montana_history_production")
 
 
 def well_lease_unit_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,15 +9,16 @@ read as one quote.
 from __future__ import annotations
 
 import datetime as dt
-
+import re
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-#: Quoted cells may hold line breaks, so files are read record by record. Such a file is one task's work;
-#: large extracts should come as several files.
-CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": "true"}
+CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def text_schema(names: Sequence[str]) -> StructType:
@@ -25,9 +26,46 @@ def text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(n, StringType()) for n in names])
 
 
+def cells_hold_line_breaks(spark: SparkSession, path: str) -> dict[str, bool]:
+    """For each delimited file at ``path``, whether a quoted cell in it goes on over several lines.
+
+    A whole record has an even number of quote characters, and so has each of
+    its lines unless a cell is open at the line's end. The files are read as
+    plain lines, which Spark does in parallel however large a file is.
+    """
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    files = spark.read.text(path).groupBy(F.col("_metadata.file_path").alias("file")).agg(F.max(quotes % 2 == 1).alias("open"))
+    return {unquote(r["file"]): r["open"] for r in files.collect()}
+
+
+def read_delimited(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+    """Delimited files with the given columns, large ones in parallel.
+
+    Spark can split a file by byte range only where every line is a record of
+    its own. Files in which cells hold line breaks are read whole, each by one
+    task, and all others in parts.
+    """
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS, **options)
+    files = cells_hold_line_breaks(spark, path)
+    if not any(files.values()):
+        return reader.csv(path)
+    kinds = [(whole, [as_literal_path(f) for f in sorted(files) if files[f] == whole]) for whole in (True, False)]
+    return reduce(DataFrame.union, [reader.option("multiLine", str(whole).lower()).csv(paths) for whole, paths in kinds if paths])
+
+
+def as_literal_path(path: str) -> str:
+    """A path with the characters escaped that readers take for patterns."""
+    return re.sub(r"([{}\[\]*?\\])", r"\\\1", path)
+
+
+def header_names(spark: SparkSession, path: str, sep: str = ",") -> list[str]:
+    """The column names in the first file's header; only that record is read."""
+    return spark.read.options(**CSV_OPTIONS, multiLine="true").csv(path, header=True, sep=sep, inferSchema=False).columns
+
+
 def scan_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """A delimited file (or folder or glob) with a header line; all columns text."""
-    return spark.read.options(**CSV_OPTIONS).csv(path, header=True, sep=sep, inferSchema=False)
+    return read_delimited(spark, path, text_schema(header_names(spark, path, sep)), header="true", sep=sep)
 
 
 def scan_tsv(spark: SparkSession, path: str) -> DataFrame:
@@ -44,15 +82,13 @@ def scan_glob(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     Column pruning is off for this read, so the check also runs for queries
     that need no columns, such as a row count.
     """
-    names = scan_csv(spark, path, sep=sep).columns
-    return (spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false")
-            .option("columnPruning", "false")
-            .csv(path, header=True, sep=sep, schema=text_schema(names)))
+    return read_delimited(spark, path, text_schema(header_names(spark, path, sep)), header="true", sep=sep,
+                          enforceSchema="false", columnPruning="false")
 
 
 def scan_headerless(spark: SparkSession, path: str, names: Sequence[str], sep: str = ",") -> DataFrame:
     """A file without a header, its columns named by position."""
-    return spark.read.options(**CSV_OPTIONS).csv(path, header=False, sep=sep, schema=text_schema(names))
+    return read_delimited(spark, path, text_schema(names), header="false", sep=sep)
 
 
 def scan_renamed(spark: SparkSession, path: str, names: Sequence[str], sep: str = ",") -> DataFrame:
@@ -60,6 +96,24 @@ def scan_renamed(spark: SparkSession, path: str, names: Sequence[str], sep: str
     return scan_csv(spark, path, sep=sep).toDF(*names)
 
 
+#: The column of ``scan_records`` that holds a record's text where its number of fields is wrong.
+RECORD = "_record"
+
+
+def scan_records(spark: SparkSession, path: str, names: Sequence[str], sep: str = ",") -> DataFrame:
+    """A headed file read by position, with the records that do not fit.
+
+    Beside the columns ``names`` there are ``_fields``, the number of fields of
+    each record, and ``_record``, its text as read, which is null where the
+    number is right. The fields that a record does have are filled in.
+    """
+    rows = read_delimited(spark, path, text_schema([*names, RECORD]), header="true", sep=sep, columnPruning="false",
+                          columnNameOfCorruptRecord=RECORD)
+    between = F.regexp_replace(RECORD, '"[^"]*"', "")  # what is left of a record has only separators that count
+    fields = F.length(between) - F.length(F.replace(between, F.lit(sep), F.lit(""))) + 1
+    return rows.withColumn("_fields", F.coalesce(fields, F.lit(len(names))).cast("long"))
+
+
 def read_database_table(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
                         num_partitions: int = 64, properties: dict[str, str] | None = None) -> DataFrame:
     """All rows of a database table over JDBC, columns as the database describes them.

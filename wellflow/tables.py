@@ -7,7 +7,7 @@ Texas tables are typed database snapshots.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 WELL_TABLES = (
@@ -37,7 +37,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+_counts: dict[str, Observation] = {}
+
+
 def counted(df: DataFrame, name: str) -> DataFrame:
-    """``df``, whose number of rows is reported as the metric ``rows`` of observation ``name``
-    when it runs, without a pass of its own."""
-    return df.observe(name, F.count(F.lit(1)).alias("rows"))
+    """``df``, whose rows are counted while its result is written or collected, without a pass of their own.
+
+    ``row_count(name)`` then gives their number.
+    """
+    _counts[name] = seen = Observation()
+    return df.observe(seen, F.count(F.lit(1)).alias("rows"))
+
+
+def row_count(name: str) -> int:
+    """The rows of the last result that was ``counted`` under ``name``; waits until it has been written."""
+    return _counts[name].get["rows"]
