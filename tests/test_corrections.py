@@ -15,6 +15,7 @@ from wellflow.operators import reports as R
 from wellflow.plans import decline, production, reports, warehouse
 from wellflow.session import materialize, warehouse_database
 from wellflow.sinks.tables import replace_table, sink_table
+from wellflow.sinks.versions import read_current_csv
 from wellflow.sources.files import slice_conditions
 from wellflow.streaming import jobs
 
@@ -61,7 +62,7 @@ def test_results_of_two_runs_stay_readable(spark):
     first = sink_table(spark.range(3).toDF("n"), f"{db}.numbers")
     second = sink_table(spark.range(5).toDF("n"), f"{db}.numbers")
     assert (first.count(), second.count(), spark.table(f"{db}.numbers").count()) == (3, 5, 5)
-    assert [(t.name, t.tableType) for t in spark.catalog.listTables(db)] == [("numbers", "MANAGED")]
+    assert [(t.name, t.tableType) for t in spark.catalog.listTables(db) if not t.isTemporary] == [("numbers", "MANAGED")]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark):
@@ -137,9 +138,9 @@ def test_report_folder_is_converted(spark, scratch_dir):
     for _ in range(2):  # a second run leaves the same
         totals = reports.convert_report_folder(spark, f"{scratch_dir}/in", out).collect()
         assert [(r.dataset, r.files, r.rows) for r in totals] == [("sum_lease", 1, 1)]
-        row = spark.read.csv(f"{out}/sum_lease", header=True).first()
+        row = read_current_csv(spark, out, "sum_lease").first()
         assert totals[0].volume == sum(int(row[c]) for c in ("MCFProduction", "MCFDis", "BBLProduction", "BBLDis"))
-    assert spark.read.csv(f"{out}/sum_lease", header=True).count() == 1
+        assert read_current_csv(spark, out, "sum_lease").count() == 1
 
 
 def test_raw_state_files_load(spark, scratch_dir):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wellflow.plans import analytics, montana, production, reports, texas
+from wellflow.sinks.versions import read_current_csv
 from wellflow.tables import read_table
 
 SAMPLES = ["sf0.01", "odd"]
@@ -70,10 +71,8 @@ def test_consolidated_csv_datasets(spark, data_root, scratch_dir):
     summary = reports.consolidate_reports(spark, files, scratch_dir)
     per_kind = {r.kind: r.n for r in summary.groupBy("kind").agg(F.sum("rows").alias("n")).collect()}
     for kind, n in per_kind.items():
-        back = spark.read.option("header", "true").option("escape", '"').csv(f"{scratch_dir}/sum_{kind}")
-        assert back.count() == n
-    lease = spark.read.option("header", "true").option("escape", '"').csv(f"{scratch_dir}/sum_lease")
-    assert lease.columns == reports.R.LEASE_COLUMNS
+        assert read_current_csv(spark, scratch_dir, f"sum_{kind}").count() == n
+    assert read_current_csv(spark, scratch_dir, "sum_lease").columns == reports.R.LEASE_COLUMNS
 
 
 def test_forecast_and_eur_are_sane(spark, data_root):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import report_brute_force as ref
 from wellflow.operators import reports as R
 from wellflow.plans import reports as RP
+from wellflow.sinks.versions import current_version, read_current_csv
 
 # Report texts below are made up for the tests.
 LEASE_A = (
@@ -157,12 +158,10 @@ def test_consolidation_counts_equal_ingests(spark, data_root):
 
 
 def test_consolidation_writes_nothing_for_an_empty_kind(spark, scratch_dir):
-    import os
     # Made-up delivery holding one lease report and no other kind.
     files = spark.createDataFrame([("x/lease_1.csv", T0, LEASE_A)],
                                   "source_file string, loaded_at timestamp, body string")
     summary = RP.consolidate_reports(spark, files, scratch_dir)
     assert {(r.kind, r.source_file, r.rows) for r in summary.collect()} == {("lease", "x/lease_1.csv", 2)}
-    assert os.path.isdir(f"{scratch_dir}/sum_lease")
-    for kind in ("production", "disposition_oil", "disposition_gas"):
-        assert not os.path.exists(f"{scratch_dir}/sum_{kind}")
+    assert read_current_csv(spark, scratch_dir, "sum_lease").count() == 2
+    assert not any(current_version(spark, scratch_dir).get(f"sum_{kind}") for kind in ("production", "disposition_oil", "disposition_gas"))

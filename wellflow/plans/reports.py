@@ -7,19 +7,28 @@ latest delivery of each path is the one that counts.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    VariantType,
+)
 
 from wellflow.functions import digits_long
 from wellflow.operators import reports as R
-from wellflow.operators.latest import table_exists
 from wellflow.plans.texas import gas_mcf, liquid_bbl
 from wellflow.session import materialize, run_dir, staged
-from wellflow.sinks.tables import sink_csv_header
-from wellflow.sources.report_tree import scan_report_tree
+from wellflow.sinks.versions import read_current, replace_reports
+from wellflow.sources.report_tree import list_report_tree, scan_report_tree
 from wellflow.tables import counted, read_table
 
 MONTH_YEAR = r"(?i)^(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec) ([0-9]{4})$"
@@ -35,6 +44,10 @@ LEASE_SCHEMA = StructType(
 STORE_SCHEMA = StructType(LEASE_SCHEMA.fields + [StructField("source_file", StringType())])
 
 
+#: The consolidated dataset of each kind of row.
+CSV_NAMES = {kind: f"sum_{kind}" for kind in ("production", "lease", "disposition_oil", "disposition_gas")}
+
+
 def _latest(spark, data_dir) -> DataFrame:
     return R.latest_versions(read_table(spark, data_dir, "report_files"))
 
@@ -153,12 +166,14 @@ def consolidated_datasets(files: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_consolidated(files: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Writes ``sum_<kind>`` CSV datasets (header, overwrite, nothing when empty) and returns their rows by kind."""
-    written = {}
-    for kind, df in consolidated_datasets(files).items():
-        written[kind] = materialize(df, f"sum_{kind}")
-        sink_csv_header(written[kind].drop("source_file"), f"{out_dir}/sum_{kind}")
-    return written
+    """Replaces the ``sum_<kind>`` CSV datasets in ``out_dir``, all at once, and returns their rows by kind.
+
+    They have a header, and a kind without rows has no dataset.
+    ``wellflow.sinks.versions.read_current_csv`` reads them.
+    """
+    spark, datasets = files.sparkSession, consolidated_datasets(files)
+    replace_reports(spark, out_dir, {kind: (rows, None) for kind, rows in datasets.items()}, CSV_NAMES)
+    return {kind: read_current(spark, out_dir, kind, rows.schema) for kind, rows in datasets.items()}
 
 
 def consolidate_reports(spark: SparkSession, files: DataFrame, out_dir: str) -> DataFrame:
@@ -187,6 +202,50 @@ def convert_report_folder(spark: SparkSession, folder: str, out_dir: str | None
     return reduce(DataFrame.unionByName, [_control_totals(f"sum_{kind}", rows) for kind, rows in written.items()])
 
 
+#: What is known of a converted file: when it was last changed and its length then, whether it had been left alone
+#: for a while when it was read, and a digest of its text.
+LEDGER_SCHEMA = StructType([StructField("source_file", StringType()), StructField("loaded_at", TimestampNTZType()), StructField("length", LongType()),
+                            StructField("settled", BooleanType()), StructField("digest", StringType())])
+#: Changed files that are read by name; if there are more, the whole folder is read.
+FILES_BY_NAME = 10_000
+
+
+def convert_changed_reports(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Keeps the four ``sum_*`` datasets in ``out_dir`` equal to a full conversion of a folder tree of report files.
+
+    Only files that are new or whose text has changed since they were last
+    converted are converted, and only their rows replaced. Rows of files that
+    have gone are removed. Files of unchanged length and time are not even
+    read, unless they were so fresh when last read that a later change could
+    bear the same time. Returns, for each report file present, ``source_file``,
+    ``action`` ('new', 'changed' or 'unchanged') and the ``rows`` parsed from
+    it in this run.
+    """
+    ledger = read_current(spark, out_dir, "ledger", LEDGER_SCHEMA)
+    now = F.lit(dt.datetime.now(dt.UTC) - dt.timedelta(seconds=5)).cast("timestamp")
+    known = ledger.select("source_file", F.struct("loaded_at", "length", "settled", "digest").alias("known"))
+    listed = materialize(list_report_tree(spark, folder).withColumn("settled", F.col("changed_at") < now).join(known, "source_file", "left"), "reports_listed")
+    same = F.col("known.settled") & (F.col("known.loaded_at") == F.col("loaded_at")) & (F.col("known.length") == F.col("length"))
+    doubtful = listed.where(~F.coalesce(same, F.lit(False)))
+    some = [r["path"] for r in doubtful.select("path").limit(FILES_BY_NAME + 1).collect()]
+    texts = scan_report_tree(spark, folder, files=some if len(some) <= FILES_BY_NAME else None)
+    read = materialize(texts.select("source_file", "body", F.sha2("body", 256).alias("digest")).join(
+        doubtful.select("source_file", "loaded_at", "length", "settled", "known"), "source_file"), "reports_read")
+    fresh = read.where(~F.col("digest").eqNullSafe(F.col("known.digest")))
+    gone = ledger.join(listed, "source_file", "left_anti").select("source_file")
+    replaced = materialize(fresh.select("source_file").union(gone), "reports_replaced")
+    datasets = consolidated_datasets(fresh.select("source_file", "loaded_at", "body"))
+    changes = {} if replaced.isEmpty() else {kind: (rows, replaced) for kind, rows in datasets.items()}
+    if changes or not read.isEmpty():
+        entries = read.select(*LEDGER_SCHEMA.fieldNames())
+        replace_reports(spark, out_dir, changes | {"ledger": (entries, entries.select("source_file").union(gone))}, CSV_NAMES)
+    parsed = reduce(DataFrame.union, [read_current(spark, out_dir, kind, rows.schema).select("source_file") for kind, rows in datasets.items()])
+    rows = parsed.join(fresh, "source_file", "left_semi").groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
+    action = F.when(F.col("known").isNull(), "new").when(F.col("fresh"), "changed").otherwise("unchanged")
+    found = listed.join(fresh.select("source_file", F.lit(True).alias("fresh")), "source_file", "left").join(rows, "source_file", "left")
+    return materialize(found.select("source_file", action.alias("action"), F.coalesce("rows", F.lit(0)).alias("rows")), "reports_converted")
+
+
 def report_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole report tree converted into the four consolidated datasets."""
     out = run_dir(spark, "report_consolidation")
@@ -198,49 +257,26 @@ def report_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_report_batch(spark: SparkSession, batch_files: DataFrame, store: str) -> None:
     """Merges one delivery batch of report files into a store of parsed lease rows.
 
-    The store keeps rows in one folder per report, named by a digest of its
-    path, and a manifest of the delivery (``loaded_at``) each file's rows come
-    from, to which every batch appends once its rows are in place. A file in the batch
-    replaces its stored rows only when its delivery is newer than the stored
-    one, so re-running a batch, or running batches out of order or grouped
-    differently, leaves the same store. A file that now parses to no rows
-    keeps no rows: readers only take rows whose delivery matches the manifest.
+    The store keeps whole reports in a fixed number of folders, and with them
+    the delivery (``loaded_at``) that each file's rows come from. A file in the
+    batch replaces its stored rows only when its delivery is newer than the
+    stored one, so re-running a batch, or running batches out of order or
+    grouped differently, leaves the same store. A file that now parses to no
+    rows keeps none. Readers see a batch whole or not at all.
     """
     latest = R.latest_versions(batch_files)
-    manifest_path, rows_path = f"{store}/manifest", f"{store}/rows"
-    if table_exists(spark, manifest_path):
-        known = _read_manifest(spark, store).withColumnRenamed("loaded_at", "_known")
-        latest = (latest.join(known, "source_file", "left")
-                  .where(F.col("_known").isNull() | (F.col("loaded_at") > F.col("_known")))
-                  .drop("_known"))
-    with staged(latest, "report_batch") as latest:
-        if latest.isEmpty():
-            return
-        rows = R.lease_rows(latest).select("source_file", "loaded_at", *R.LEASE_COLUMNS)
-        (rows.withColumn("source_key", _source_key()).repartition("source_key").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("source_key").parquet(rows_path))
-        latest.select("source_file", "loaded_at").write.mode("append").parquet(manifest_path)
-
-
-def _source_key() -> Column:
-    """A folder name for a report whose path may be too long for one."""
-    return F.sha2("source_file", 256)
-
-
-def _read_manifest(spark: SparkSession, store: str) -> DataFrame:
-    """The latest delivery of each report in a store."""
-    return spark.read.parquet(f"{store}/manifest").groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
+    delivered = StructType([latest.schema["source_file"], latest.schema["loaded_at"]])
+    known = read_current(spark, store, "deliveries", delivered).withColumnRenamed("loaded_at", "known")
+    newer = latest.join(known, "source_file", "left").where(F.col("known").isNull() | (F.col("loaded_at") > F.col("known")))
+    with staged(newer.drop("known"), "report_batch") as newer:
+        if not newer.isEmpty():
+            rows = R.lease_rows(newer).select(*R.LEASE_COLUMNS, "source_file")
+            replace_reports(spark, store, {"lease": (rows, newer), "deliveries": (newer.select("source_file", "loaded_at"), newer)})
 
 
 def read_report_store(spark: SparkSession, store: str) -> DataFrame:
     """Current lease rows of a store: 13 lease columns plus ``source_file``."""
-    if not table_exists(spark, f"{store}/manifest"):
-        return spark.createDataFrame([], STORE_SCHEMA)
-    manifest = _read_manifest(spark, store)
-    if not table_exists(spark, f"{store}/rows"):
-        return spark.createDataFrame([], STORE_SCHEMA)
-    rows = spark.read.parquet(f"{store}/rows")
-    return rows.join(manifest, ["source_file", "loaded_at"], "left_semi").select(*R.LEASE_COLUMNS, "source_file")
+    return read_current(spark, store, "lease", STORE_SCHEMA)
 
 
 def report_batch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,6 +300,11 @@ def report_batch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------- JSON staging
 
+def _source_key() -> Column:
+    """A folder name for a report whose path may be too long for one."""
+    return F.sha2("source_file", 256)
+
+
 def stage_json_by_source(rows: DataFrame, path: str) -> None:
     """Parsed rows as JSON Lines, one folder per source report, named by a digest of its path."""
     (rows.withColumn("source_key", _source_key()).repartition("source_key")

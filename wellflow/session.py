@@ -14,12 +14,17 @@ import shutil
 import tempfile
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from py4j.protocol import Py4JError
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 #: Setting that says after how many hours intermediate results may be deleted, and its default.
 KEEP_HOURS = ("spark.wellflow.keepHours", "168")
 
@@ -105,6 +110,12 @@ def _delete_all() -> None:
         pass  # the session's JVM has ended already
 
 
+def run_together(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
+    """Runs independent Spark jobs side by side, so that none leaves the cluster idle at its end; returns their results."""
+    with ThreadPoolExecutor(len(jobs) or 1) as threads:
+        return [job.result() for job in [threads.submit(inheritable_thread_target(spark)(job)) for job in jobs]]
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Writes ``df`` once as Parquet under the shared checkpoint folder and reads it back.
 

@@ -9,14 +9,12 @@ the CSV is exported from it, so the plan runs a single time.
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wellflow.operators.latest import table_exists
-from wellflow.session import materialize
+from wellflow.session import materialize, run_together
 
 # Options that make Spark's CSV writer lossless for text: doubled quotes as the
 # escape, no trimming, and a null token that never occurs in the data.
@@ -91,11 +89,7 @@ def publish_table_and_csv(spark: SparkSession, df: DataFrame, table: str, csv_pa
     the cluster idle at its end.
     """
     published = materialize(df, table.split(".")[1])
-    with ThreadPoolExecutor(2) as both:
-        jobs = [both.submit(inheritable_thread_target(spark)(write)) for write in (
-            lambda: replace_table(published, table), lambda: sink_csv(published, csv_path, header=False, mode="overwrite"))]
-        for job in jobs:
-            job.result()
+    run_together(spark, [lambda: replace_table(published, table), lambda: sink_csv(published, csv_path, header=False, mode="overwrite")])
     return published
 
 
