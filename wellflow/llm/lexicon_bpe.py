@@ -31,7 +31,9 @@ from wellflow.session import run_dir
 LEXICON_WORDS = 65_536
 LONGEST_WORD = 60
 #: Merged words that a process remembers before it starts afresh.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
+#: Bytes of text that a task encodes at once, and documents that it decodes at once.
+SLICE_BYTES, SLICE_DOCUMENTS = 2_000_000, 500
 #: White space as the vocabulary's split pattern sees it.
 SPACES = "\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -232,21 +234,25 @@ def encode_documents(docs: DataFrame, vocabulary_file: str, lexicon_words: int =
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words, lexicon = vocabulary(vocabulary_file), mapped_lexicon(SparkFiles.get(name))
         for texts in batches:
-            yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(_encode(t, words, lexicon) for t in in_slices(texts))])
+            yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(_encode(t, words, lexicon) for t in in_slices(texts, SLICE_BYTES))])
 
     return docs.select("doc_id", encode("text").alias("ids"))
 
 
 def decoded(ids: str | Column, vocabulary_file: str) -> Column:
     """The text that a column of ids stands for, special tokens included; bytes that are no UTF-8 become U+FFFD."""
+    tokens = vocabulary(vocabulary_file).token_bytes()  # goes to the tasks, which then need no vocabulary
+
+    def texts(lists: pa.Array) -> pa.Array:
+        _, places, data = tokens.take(lists.flatten()).buffers()
+        ends = np.frombuffer(places, np.int64)[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
+        data = memoryview(data or b"")
+        return pa.array([str(data[a:b], "utf-8", "replace") for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
+
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = vocabulary(vocabulary_file).token_bytes()
         for lists in batches:
-            _, places, data = tokens.take(lists.flatten()).buffers()
-            ends = np.frombuffer(places, np.int64)[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
-            data = memoryview(data or b"")
-            yield pa.array([str(data[a:b], "utf-8", "replace") for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
+            yield pa.concat_arrays([pa.array([], pa.string()), *(texts(lists.slice(i, SLICE_DOCUMENTS)) for i in range(0, len(lists), SLICE_DOCUMENTS))])
 
     return decode(ids)
 
