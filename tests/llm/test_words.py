@@ -40,7 +40,11 @@ def test_lexicon_encodes_as_the_library_does(spark, lexicon_words):
     coded = lexicon_bpe.encode_documents(table, path, lexicon_words).withColumn("back", lexicon_bpe.decoded("ids", path)).collect()
     want = [(r.doc_id, library.encode(r.text or "", add_special_tokens=False).ids) for r in table.collect()]
     assert Counter((r.doc_id, tuple(r.ids)) for r in coded) == Counter((i, tuple(ids)) for i, ids in want)
-    assert Counter(r.back for r in coded) == Counter(library.decode(ids, skip_special_tokens=False) for _, ids in want)
+    back = [library.decode(ids, skip_special_tokens=False) for _, ids in want]
+    assert Counter(r.back for r in coded) == Counter(back)
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert Counter(map(tuple, lexicon_bpe.round_trip_digests(table, path, lexicon_words).collect())) == Counter(
+        (i, len(ids), sha(",".join(map(str, ids))), sha(text)) for (i, ids), text in zip(want, back))
 
 
 def test_lexicon_shares_endings_and_knows_only_its_words():

@@ -10,6 +10,7 @@ vocabulary's own model.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import unicodedata
@@ -186,9 +187,9 @@ def frequent_words(docs: DataFrame, most: int) -> list[str]:
     """The ``most`` frequent runs of letters in the column ``text``, counted over all texts."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in in_slices(batch["text"], 32_000_000):
-                found = pc.value_counts(pc.list_flatten(pc.split_pattern_regex(texts, pattern=r"[^\p{L}]+")))
-                yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "n"])
+            found = [pc.value_counts(pc.list_flatten(pc.split_pattern_regex(texts, pattern=r"[^\p{L}]+"))) for texts in in_slices(batch["text"])]
+            words = pa.Table.from_arrays([pa.chunked_array([f.field(i) for f in found], kind) for i, kind in enumerate((pa.string(), pa.int64()))], ["word", "n"])
+            yield from words.group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"]).to_batches()
 
     counts = docs.select("text").mapInArrow(count, "word string, n long").where(F.octet_length("word").between(1, LONGEST_WORD - 1))
     return [r["word"] for r in counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most).collect()]
@@ -219,6 +220,13 @@ def _encode(texts: pa.Array, words: Vocabulary, lexicon: Lexicon) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ids.offsets.to_numpy()[ends] - ids.offsets[0].as_py(), pa.int32()), ids.flatten())
 
 
+def _share_lexicon(docs: DataFrame, vocabulary_file: str, most: int) -> str:
+    """Compiles the most frequent words of ``docs`` and sends them to the executors; returns the file's name there."""
+    merge = vocabulary(vocabulary_file).merge
+    compiled = compile_lexicon({f" {w}".encode(): merge(f" {w}") for w in frequent_words(docs, most)})
+    return share_file(docs.sparkSession, "lexicon.arrow", compiled)
+
+
 def encode_documents(docs: DataFrame, vocabulary_file: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
     """``doc_id`` and ``ids`` of every document's whole text, as the library encodes it without adding special tokens.
 
@@ -226,9 +234,7 @@ def encode_documents(docs: DataFrame, vocabulary_file: str, lexicon_words: int =
     texts have no ids, and repeated rows each give a row. The size of the
     lexicon changes the time taken, never the ids.
     """
-    merge = vocabulary(vocabulary_file).merge
-    compiled = compile_lexicon({f" {w}".encode(): merge(f" {w}") for w in frequent_words(docs, lexicon_words)})
-    name = share_file(docs.sparkSession, "lexicon.arrow", compiled)
+    name = _share_lexicon(docs, vocabulary_file, lexicon_words)
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -239,26 +245,48 @@ def encode_documents(docs: DataFrame, vocabulary_file: str, lexicon_words: int =
     return docs.select("doc_id", encode("text").alias("ids"))
 
 
+def _decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    _, places, data = tokens.take(lists.flatten()).buffers()
+    ends = np.frombuffer(places, np.int64)[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
+    data = memoryview(data or b"")
+    return pa.array([str(data[a:b], "utf-8", "replace") for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
+
+
 def decoded(ids: str | Column, vocabulary_file: str) -> Column:
     """The text that a column of ids stands for, special tokens included; bytes that are no UTF-8 become U+FFFD."""
     tokens = vocabulary(vocabulary_file).token_bytes()  # goes to the tasks, which then need no vocabulary
 
-    def texts(lists: pa.Array) -> pa.Array:
-        _, places, data = tokens.take(lists.flatten()).buffers()
-        ends = np.frombuffer(places, np.int64)[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
-        data = memoryview(data or b"")
-        return pa.array([str(data[a:b], "utf-8", "replace") for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
-
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield pa.concat_arrays([pa.array([], pa.string()), *(texts(lists.slice(i, SLICE_DOCUMENTS)) for i in range(0, len(lists), SLICE_DOCUMENTS))])
+            parts = [_decode(lists.slice(i, SLICE_DOCUMENTS), tokens) for i in range(0, len(lists), SLICE_DOCUMENTS)]
+            yield pa.concat_arrays([pa.array([], pa.string()), *parts])
 
     return decode(ids)
 
 
-def round_trip_digests(docs: DataFrame, vocabulary_file: str) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by commas) and ``decoded_sha256`` of each document."""
-    return (encode_documents(docs, vocabulary_file).withColumn("back", decoded("ids", vocabulary_file))
-            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                    F.sha2(F.col("back").cast("binary"), 256).alias("decoded_sha256")))
+def round_trip_digests(docs: DataFrame, vocabulary_file: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by commas) and ``decoded_sha256`` of each document.
+
+    Texts are encoded and decoded in the same task, a few at a time, and only
+    the digests leave it.
+    """
+    name = _share_lexicon(docs, vocabulary_file, lexicon_words)
+    kind = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
+    digest = lambda text: hashlib.sha256(text.as_buffer()).hexdigest()
+
+    @F.arrow_udf("struct<n_tokens long, ids_sha256 string, decoded_sha256 string>")
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words, lexicon = vocabulary(vocabulary_file), mapped_lexicon(SparkFiles.get(name))
+        tokens = words.token_bytes()
+        numerals = pa.array(map(str, range(len(tokens))), pa.string())
+        for texts in batches:
+            made = [pa.array([], kind)]
+            for part in in_slices(texts, SLICE_BYTES):
+                ids = _encode(part, words, lexicon)
+                written = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, numerals.take(ids.values)), ",")
+                made.append(pa.StructArray.from_arrays([ids.value_lengths().cast(pa.int64()), pa.array(map(digest, written), pa.string()),
+                                                        pa.array(map(digest, _decode(ids, tokens)), pa.string())], fields=list(kind)))
+            yield pa.concat_arrays(made)
+
+    return docs.select("doc_id", digests("text").alias("made")).select("doc_id", "made.*")
