@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wellflow.llm.resampling import in_slices
-from wellflow.session import run_dir
+from wellflow.session import materialize, run_dir
 
 #: Words that the lexicon holds, and the bytes of the longest.
 LEXICON_WORDS = 65_536
@@ -184,7 +184,11 @@ def mapped_lexicon(path: str) -> Lexicon:
 
 
 def frequent_words(docs: DataFrame, most: int) -> list[str]:
-    """The ``most`` frequent runs of letters in the column ``text``, counted over all texts."""
+    """The most frequent runs of letters in the column ``text``, counted over all texts: up to ``most`` of them.
+
+    The driver first receives how many words there are of each magnitude, and
+    then only the words of those magnitudes that fit.
+    """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [pc.value_counts(pc.list_flatten(pc.split_pattern_regex(texts, pattern=r"[^\p{L}]+"))) for texts in in_slices(batch["text"])]
@@ -192,7 +196,15 @@ def frequent_words(docs: DataFrame, most: int) -> list[str]:
             yield from words.group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"]).to_batches()
 
     counts = docs.select("text").mapInArrow(count, "word string, n long").where(F.octet_length("word").between(1, LONGEST_WORD - 1))
-    return [r["word"] for r in counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most).collect()]
+    magnitude = F.floor(8 * F.log2("n"))
+    words = materialize(counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").withColumn("magnitude", magnitude), "lexicon_words")
+    least, room = None, most
+    for r in words.groupBy("magnitude").count().orderBy(F.desc("magnitude")).collect():
+        room -= r["count"]
+        if room < 0:
+            break
+        least = r["magnitude"]
+    return [] if least is None else [r["word"] for r in words.where(F.col("magnitude") >= least).select("word").collect()]
 
 
 def share_file(spark: SparkSession, name: str, content: bytes) -> str:
