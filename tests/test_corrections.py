@@ -7,6 +7,7 @@ import json
 import os
 from collections import Counter
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from wellflow.plans import decline, production, reports, warehouse
 from wellflow.session import materialize, warehouse_database
 from wellflow.sinks.tables import replace_table, sink_table
 from wellflow.sinks.versions import read_current_csv
-from wellflow.sources.files import slice_conditions
+from wellflow.sources.files import slice_conditions, slice_starts_sql
 from wellflow.streaming import jobs
 
 REPORT = "source_file string, loaded_at timestamp, body string"
@@ -108,13 +109,18 @@ def test_merge_reads_only_the_months_of_a_batch(spark, scratch_dir):
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple"))
 
 
-def test_database_slices_hold_every_row_once(spark):
-    days = [dt.date(2014, 1, 1) + dt.timedelta(days=i * i) for i in range(12)]
-    rows = spark.createDataFrame([(i, d) for i, d in enumerate(days)] + [(None, None)], "n int, d date")
-    for column, low, high in (("n", 0, 11), ("d", days[0], days[-1])):
-        for slices in (1, 4, 500):
-            found = [rows.where(c).count() for c in slice_conditions(column, low, high, slices)]
-            assert sum(found) == 13 and len(found) <= slices
+def test_database_slices_are_even_and_hold_every_row_once():
+    # An in-process database; most keys lie close together, and one value fills a fifth of the table.
+    db = duckdb.connect()
+    db.execute("""CREATE TABLE t AS SELECT CASE WHEN i % 50 = 0 THEN NULL WHEN i % 5 = 1 THEN 7 WHEN i < 990 THEN i ELSE i * 1000000 END AS n,
+                  DATE '2014-01-01' + CAST(sqrt(i) AS int) AS d, TIMESTAMP '2014-01-01' + to_microseconds(i * i) AS ts, 'it''s ' || i AS s
+                  FROM range(1000) r(i)""")
+    for column, most in (("n", 350), ("d", 180), ("ts", 130), ("s", 130)):
+        for slices in (1, 8, 5000):
+            starts = [r[1] for r in sorted(db.execute(slice_starts_sql("t", column, slices)).fetchall())]
+            found = [db.execute(f"SELECT count(*) FROM t WHERE {c}").fetchone()[0] for c in slice_conditions(column, starts)]
+            assert sum(found) == 1000 and len(found) <= slices and (slices == 1 or max(found) <= most)
+    assert slice_conditions("n", []) == ["1 = 1"]
 
 
 def test_forecast_starts_after_the_data_and_recovery_has_no_cap(spark):

@@ -118,42 +118,42 @@ def read_database_table(spark: SparkSession, url: str, table: str, partition_col
                         num_partitions: int = 64, properties: dict[str, str] | None = None) -> DataFrame:
     """All rows of a database table over JDBC, columns as the database describes them.
 
-    With ``partition_column`` (numeric or date), the table is read in
-    ``num_partitions`` parallel slices between the column's minimum and
-    maximum, found with one aggregate query pushed to the database. Rows with
-    a null in that column fall in the first slice, so every row is read once.
+    With ``partition_column`` (a number, date or text), the table is read in up
+    to ``num_partitions`` parallel slices of about equal size, also where its
+    values are unevenly spread: the database first finds the value that each
+    slice begins with. Rows with a null in that column fall in the first slice,
+    so every row is read once.
     """
     props = dict(properties or {})
     if partition_column is None:
         return spark.read.jdbc(url, table, properties=props)
-    bounds = spark.read.jdbc(
-        url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) b",
-        properties=props).first()
-    if bounds is None or bounds[0] is None:  # by position: databases differ in the case of names
-        return spark.read.jdbc(url, table, properties=props)
-    return spark.read.jdbc(url, table, predicates=slice_conditions(partition_column, *bounds, num_partitions),
+    starts = spark.read.jdbc(url, f"({slice_starts_sql(table, partition_column, num_partitions)}) b", properties=props)
+    return spark.read.jdbc(url, table, predicates=slice_conditions(partition_column, [r[1] for r in sorted(starts.collect(), key=lambda r: r[0])]),
                            properties=props)
 
 
-def slice_conditions(column: str, low, high, slices: int) -> list[str]:
-    """SQL conditions that split a column's values, from ``low`` to ``high``, into even slices.
+def slice_starts_sql(table: str, column: str, slices: int) -> str:
+    """SQL for the number and the smallest value of each of so many equally large parts of a table, in the order of ``column``."""
+    return (f"SELECT slice_no, MIN({column}) AS slice_start FROM (SELECT {column}, NTILE({slices}) OVER (ORDER BY {column}) AS slice_no "
+            f"FROM {table} WHERE {column} IS NOT NULL) s GROUP BY slice_no")
 
-    Every row meets exactly one: the first also takes nulls and all below, the
-    last all above. Numbers and dates (with or without a time) can be split.
-    """
-    timed = isinstance(low, dt.datetime)
-    dated = isinstance(low, dt.date)
 
+def slice_conditions(column: str, starts: Sequence) -> list[str]:
+    """SQL conditions that split a table into slices beginning at the given values, of which every row meets exactly one.
+
+    The values come in the database's own order, which for text depends on its language settings.
+
+    The first slice also takes nulls and all smaller values. A value that
+    begins several slices begins one, since its rows cannot be told apart.
+    """
     def literal(x) -> str:
-        if timed:
-            return f"TIMESTAMP '{x:%Y-%m-%d %H:%M:%S}'"
-        return f"DATE '{x:%Y-%m-%d}'" if dated else str(x)
-
-    width = high - low
-    units = int(width.total_seconds() if timed else width.days if dated else width)
-    slices = max(1, min(slices, units))
-    steps = [units * i // slices for i in range(1, slices)]
-    cuts = [literal(low + (dt.timedelta(seconds=s) if timed else dt.timedelta(days=s) if dated else s)) for s in steps]
+        if isinstance(x, dt.datetime):
+            return f"TIMESTAMP '{x:%Y-%m-%d %H:%M:%S.%f}'"
+        if isinstance(x, dt.date):
+            return f"DATE '{x:%Y-%m-%d}'"
+        return "'" + x.replace("'", "''") + "'" if isinstance(x, str) else str(x)
+
+    cuts = [literal(x) for x in list(dict.fromkeys(starts))[1:]]
     if not cuts:
         return ["1 = 1"]
     return [f"{column} < {cuts[0]} OR {column} IS NULL",
