@@ -8,6 +8,7 @@ import pkgutil
 import pytest
 
 import wellflow.plans
+from wellflow.plans.montana import montana_operator_monthly_production
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 PYTHON_JOBS = {"hyperbolic_decline_eur", "approx_heavy_operators"}
@@ -38,3 +39,8 @@ def test_plan_shape(spark, data_root, name):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     if name not in PYTHON_JOBS:
         assert not any(n in plan for n in PYTHON_NODES), name
+
+
+def test_montana_versions_carry_only_the_columns_in_use(spark, data_root):
+    plan = montana_operator_monthly_production(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "OPNO" in plan and not any(c in plan for c in ("CoName", "Name_", "Lease_Unit", "STATUS"))

@@ -11,13 +11,16 @@ so that unit is spread over its months instead of landing in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellflow.functions import digits_long, is_blank, month_from_mdy, normalize_api
 from wellflow.operators.components import connected_components
 from wellflow.operators.runs import number_runs
-from wellflow.plans.production import mt_latest_versions
+from wellflow.plans.production import MT_VERSION_KEY, MT_VERSION_ORDER, mt_accepted, mt_latest_versions
 from wellflow.tables import counted, read_table
 
 
@@ -51,13 +54,13 @@ def operator_monthly(kept: DataFrame) -> DataFrame:
 
 def montana_operator_monthly_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """Montana oil, gas, water and reporting wells per operator number and month."""
-    return operator_monthly(mt_latest_versions(_mt(spark, data_dir)))
+    return operator_monthly(mt_latest_versions(_mt(spark, data_dir), "OPNO"))
 
 
 def montana_lease_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lease-unit reported oil against the sum of its wells' oil, per month."""
     lease = lease_unit_months(read_table(spark, data_dir, "mt_lease_production"))
-    wells = (mt_latest_versions(_mt(spark, data_dir))
+    wells = (mt_latest_versions(_mt(spark, data_dir), "Lease_Unit")
              .groupBy("Lease_Unit", "month")
              .agg(F.sum(digits_long("BBLS_OIL_COND")).alias("wells_oil_bbl"),
                   F.countDistinct("API_WELLNO").alias("wells")))
@@ -71,7 +74,7 @@ def montana_lease_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit-month's reported oil split over its wells in proportion to their own oil."""
     lease = lease_unit_months(read_table(spark, data_dir, "mt_lease_production")).where(
         F.col("lease_oil_bbl").isNotNull())
-    own = (mt_latest_versions(_mt(spark, data_dir))
+    own = (mt_latest_versions(_mt(spark, data_dir), "Lease_Unit")
            .groupBy("Lease_Unit", "month", "API_WELLNO")
            .agg(F.coalesce(F.sum(digits_long("BBLS_OIL_COND")), F.lit(0).cast("long")).alias("own_oil_bbl")))
     unit = Window.partitionBy("Lease_Unit", "month")
@@ -166,3 +169,25 @@ def well_lease_unit_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         "API_WELLNO",
         F.when(F.col("component").startswith("0"), F.expr("substring(component, 2)")).alias("group_id"),
         "group_wells")
+
+
+def volume_restatements(mt: DataFrame) -> DataFrame:
+    """Original and final volumes of each (well, formation, month) that amendments changed.
+
+    The final row is the latest version, the original one the latest that is no
+    amendment (``AMND_RPT`` N). Both come from one aggregate, combined map-side.
+    """
+    volumes = {"oil_bbl": "BBLS_OIL_COND", "gas_mcf": "MCF_GAS", "water_bbl": "BBLS_WTR"}
+    version = F.struct(*MT_VERSION_ORDER)
+    both = mt_accepted(mt).groupBy(*MT_VERSION_KEY).agg(
+        F.max(version).alias("final"), F.max(F.when(F.col("AMND_RPT") == "N", version)).alias("original"))
+    sides = {f"{side}_{name}": digits_long(f"{side}.{c}") for name, c in volumes.items() for side in ("original", "final")}
+    changed = reduce(or_, [~F.col(f"original_{name}").eqNullSafe(F.col(f"final_{name}")) for name in volumes])
+    return (both.where(F.col("original").isNotNull())
+            .select(*MT_VERSION_KEY, *[v.alias(name) for name, v in sides.items()], F.col("final.dt_mod").alias("dt_mod"))
+            .where(changed))
+
+
+def montana_volume_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Montana well volumes that amended reports changed after they were first published."""
+    return volume_restatements(_mt(spark, data_dir))

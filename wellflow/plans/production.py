@@ -95,9 +95,12 @@ def rejected_production(nd: DataFrame, mt: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ well x month
 
-def mt_latest_versions(mt: DataFrame) -> DataFrame:
-    """Accepted Montana rows, one per (well, formation, month): the latest version."""
-    return latest_per_key(mt_accepted(mt), MT_VERSION_KEY, MT_VERSION_ORDER)
+def mt_latest_versions(mt: DataFrame, *columns: str) -> DataFrame:
+    """Accepted Montana rows, one per (well, formation, month): the latest version.
+
+    Besides the key and the fields that order the versions, only ``columns`` are kept and shuffled.
+    """
+    return latest_per_key(mt_accepted(mt).select(*MT_VERSION_KEY, *MT_VERSION_ORDER, *columns), MT_VERSION_KEY, MT_VERSION_ORDER)
 
 
 def build_well_month(nd: DataFrame, mt: DataFrame) -> DataFrame:

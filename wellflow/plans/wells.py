@@ -26,6 +26,7 @@ from wellflow.functions import (
     upper_text,
 )
 from wellflow.operators.neighbors import k_nearest
+from wellflow.plans.production import load_well_month
 from wellflow.session import run_dir, warehouse_database
 from wellflow.sinks.tables import declare_csv_table, publish_table_and_csv
 from wellflow.tables import read_table
@@ -196,3 +197,21 @@ def offset_well_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     loc = well_locations(build_well_index(spark, data_dir))
     nn = k_nearest(loc, k=3, id_col="API_NO", lat_col="lat", lon_col="lon")
     return nn.select("API_NO", "rank", F.col("neighbor_id").alias("neighbor_api_no"), "distance_km")
+
+
+def field_yearly_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly oil, gas and water per county and field of North Dakota and Montana.
+
+    Volumes are summed to well and year first, and each well has one place in
+    the index, so they count once however many index rows the well has.
+    Wells without an index row count under ''.
+    """
+    volumes = ["oil_bbl", "gas_mcf", "water_bbl"]
+    yearly = (load_well_month(spark, data_dir).groupBy("state", "api_no", F.year("month").cast("long").alias("year"))
+              .agg(*[F.coalesce(F.sum(v), F.lit(0)).alias(v) for v in volumes])
+              .withColumn("well", F.upper(F.trim("api_no"))))
+    place = F.struct(F.trim("COUNTYNAME").alias("county"), F.trim("FIELDNAME").alias("field"))
+    places = build_well_index(spark, data_dir).groupBy(F.upper(F.trim("API_NO")).alias("well")).agg(F.max(place).alias("place"))
+    county, field = (F.coalesce(f"place.{c}", F.lit("")).alias(c) for c in ("county", "field"))
+    return (yearly.join(places, "well", "left").groupBy("state", county, field, "year")
+            .agg(*[F.sum(v).alias(v) for v in volumes], F.count(F.lit(1)).alias("wells")))
