@@ -8,6 +8,9 @@ executor never repeats more than one stage.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,9 +55,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages in turn, from the ``documents`` table of ``sf_dir``."""
+def after_each_stage(spark: SparkSession, sf_dir: str) -> Iterator[tuple[str, DataFrame]]:
+    """The ``documents`` table of ``sf_dir`` and what each stage in turn makes of it, with the stage's name."""
     docs = read_table(spark, sf_dir, "documents")
+    yield "documents", docs
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
+        yield name, docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages in turn, from the ``documents`` table of ``sf_dir``."""
+    for _, docs in after_each_stage(spark, sf_dir):
+        pass
     return docs
+
+
+def stage_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents, characters and tokens at the start and after each stage, to watch what each one removes.
+
+    Tokens are those that packing counts, with one end id a document. Packed
+    sequences hold ids instead of text, so their characters are null.
+    """
+    def totals(step: int, name: str, made: DataFrame) -> DataFrame:
+        packed = "ids" in made.columns
+        pieces = made if packed else packing.token_pieces(made, tokenizer_file("word_bpe_49k.json"), 2048).drop("ids")
+        whole = made.where("piece = 0") if packed else made
+        size = F.lit(None) if packed else F.coalesce(F.sum(F.length("text")), F.lit(0))
+        documents = whole.agg(F.count(F.lit(1)).alias("documents"), size.cast("long").alias("characters"))
+        tokens = pieces.agg(F.coalesce(F.sum("length"), F.lit(0)).alias("tokens"))
+        return documents.select(F.lit(step).alias("step"), F.lit(name).alias("stage"), "documents", "characters", tokens.scalar().alias("tokens"))
+
+    return reduce(DataFrame.union, [totals(i, name, made) for i, (name, made) in enumerate(after_each_stage(spark, sf_dir))])

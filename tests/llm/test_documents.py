@@ -187,6 +187,29 @@ def test_maximal_segments_match_brute_force():
         assert sorted(s for *_, s in toxicity.maximal_segments(x)) == sorted(split(0, len(x)))
 
 
+def test_texts_with_very_many_hits_take_linear_time():
+    # Scores and phone numbers made up for the test. A search that looks back over all earlier hits would take minutes.
+    x = np.tile([1.0, -2.0], 200_000)
+    assert len(toxicity.maximal_segments(x)) == 200_000
+    assert len(toxicity.maximal_segments(np.tile([2.0, -1.0], 200_000))) == 1
+    text = "\n".join(["call (212) 555-0147 or +1 (212) 555-0147 now"] * 10_000)
+    spans = pii.find_spans([text], pii.trained_field())[0]
+    assert sum(base for *_, base in spans) == 10_000 and spans == sorted(spans, key=lambda s: (s[0], s[2]))
+    assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_toxic_passages_are_stretches_of_the_text(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
+    docs = docs.union(docs.limit(5)).union(docs.where("doc_id = 1").withColumn("text", F.lit(None).cast("string")))
+    made = toxicity.toxic_passages(docs, labels, 0.5).join(docs.distinct(), "doc_id").where("text IS NOT NULL").toPandas()
+    rated = {r.doc_id for r in toxicity.score_documents(docs.where("text IS NOT NULL"), labels, 0.5).where("predicted = 1").collect()}
+    assert len(made) and set(made.doc_id) == rated
+    assert all(r.text[r.start_char:r.end_char] == r.passage and r.passage.strip() == r.passage != "" for r in made.itertuples())
+    for _, own in made.groupby("doc_id"):
+        own = own.sort_values("start_char")
+        assert own.passage_no.tolist() == list(range(1, len(own) + 1)) and (own.end_char[:-1].values <= own.start_char[1:].values).all()
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     scored = toxicity.score_documents(docs, labels).where("held_out").join(labels, "doc_id").toPandas()
@@ -258,6 +281,10 @@ def test_pipeline_stages(spark, data_root):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         made = stage(spark, docs, folder)
         assert made.columns == docs.columns, name
+    summary = corpus_pipeline.stage_summary(spark, folder).orderBy("step").collect()
+    assert [r.stage for r in summary] == ["documents", *[name for name, _ in corpus_pipeline.STAGES]]
+    assert summary[0].documents == docs.count() and summary[-2].tokens == summary[-1].tokens
+    assert all(a.documents >= b.documents for a, b in zip(summary, summary[1:]))
     packed = corpus_pipeline.run(spark, folder)
     assert packed.count() > 0 and os.path.exists(folder)
     assert packed.where("octet_length(ids) = 4 * length").count() == packed.count()

@@ -12,6 +12,7 @@ outside. Sequences of a batch are decoded together by Viterbi steps in numpy.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
@@ -236,6 +237,17 @@ def _tagged_spans(words: list[tuple[int, int]], tags: np.ndarray) -> Iterator[tu
         i = j
 
 
+def _covered(spans: list[tuple[int, int, int, bool]]) -> list[tuple[int, int]]:
+    """The stretches of text that the spans cover, in order and apart."""
+    out: list[tuple[int, int]] = []
+    for a, b, *_ in sorted(spans):
+        if out and a < out[-1][1]:
+            out[-1] = (out[-1][0], max(b, out[-1][1]))
+        else:
+            out.append((a, b))
+    return out
+
+
 def find_spans(texts: list[str], field: WordField) -> list[list[tuple[int, int, int, bool]]]:
     """Spans ``(start, end, kind, base)`` of each text, by start and kind.
 
@@ -253,10 +265,13 @@ def find_spans(texts: list[str], field: WordField) -> list[list[tuple[int, int,
         for (i, run), tags in zip(now, field.decode([[texts[i][a:b] for a, b in run] for i, run in now]), strict=True):
             extra[i] += _tagged_spans(run, tags) if tags.any() else ()
     for i, spans in extra.items():
+        taken = _covered(found[i])
         for a, b, kind in sorted(spans):
             cut = texts[i][a:b].rstrip(_EDGES)
             b, a = a + len(cut), a + len(cut) - len(cut.lstrip(_EDGES))
-            if _plausible(texts[i][a:b], kind) and all(b <= s or e <= a for s, e, *_ in found[i]):
+            at = bisect_left(taken, (b,))  # the place after the last covered stretch that begins before the span's end
+            if _plausible(texts[i][a:b], kind) and (not at or taken[at - 1][1] <= a):
+                taken.insert(at, (a, b))
                 found[i].append((a, b, kind, False))
         found[i].sort(key=lambda s: (s[0], s[2]))
     return found

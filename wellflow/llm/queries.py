@@ -82,6 +82,11 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_documents(docs, labels, 0.7).select("doc_id", "held_out", "score", "predicted", "passages")
 
 
+def toxic_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages behind each toxic score with their text, so that reviewers can judge the filter."""
+    return toxicity.toxic_passages(*(read_table(spark, data_dir, t) for t in ("documents", "labels")), 0.7)
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans of personal data in every document."""
     return pii.span_digests(read_table(spark, data_dir, "documents"))

@@ -32,8 +32,7 @@ PRIOR = 1.0
 COST = 2.0
 #: A segment counts if harmless documents of its length would hold fewer as good.
 EXPECTED = 0.2
-#: Bounds of the model: tokens kept, strongest first, and labelled documents it is trained on, picked by checksum.
-MAX_TOKENS = 100_000
+#: Labelled documents that the model is trained on at most, picked by checksum; they bound its tokens too.
 MAX_TRAINING_DOCS = 40_000
 #: Distinct words whose scores a task remembers before it starts afresh.
 CACHED_WORDS = 300_000
@@ -71,19 +70,19 @@ class _WordScores(dict):
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments ``(first, end, score)`` of a sequence whose other values are negative."""
     total = np.concatenate([[0.0], np.cumsum(scores, dtype=np.float64)])
-    found: list[tuple[int, int, float, float]] = []  # first, end, sum before, sum at end
+    # First, end, sum before, sum at end, and the last earlier segment with a smaller sum before: no search passes a segment twice.
+    found: list[tuple[int, int, float, float, int]] = []
     for i in np.flatnonzero(scores > 0).tolist():
-        new = (i, i + 1, float(total[i]), float(total[i + 1]))
-        while True:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= new[2]:
-                j -= 1
-            if j < 0 or found[j][3] >= new[3]:
-                found.append(new)
-                break
-            new = (found[j][0], new[1], found[j][2], new[3])
-            del found[j:]
-    return [(a, b, after - before) for a, b, before, after in found]
+        first, before, after = i, float(total[i]), float(total[i + 1])
+        lower = len(found) - 1
+        while lower >= 0 and found[lower][2] >= before:
+            lower = found[lower][4]
+        while lower >= 0 and found[lower][3] < after:
+            first, _, before, _, link = found[lower]
+            del found[lower:]
+            lower = link
+        found.append((first, i + 1, before, after, lower))
+    return [(a, b, after - before) for a, b, before, after, _ in found]
 
 
 def _segments(text: str | None, scores: _WordScores) -> tuple[int, list[tuple[int, int, float]]]:
@@ -158,8 +157,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
             _log_odds(F.col("n01"), F.col("n00"), share), _log_odds(F.col("n11"), F.col("n10"), share)]
     best = (_token_counts(training).where("n01 + n11 > 0")
             .select("token", *[x.alias(f"w{i}") for i, x in enumerate(odds)])
-            .where(F.greatest("w0", "w1", "w2") > COST)
-            .orderBy(F.desc("w0"), "token").limit(MAX_TOKENS).collect())
+            .where(F.greatest("w0", "w1", "w2") > COST).collect())
     every, *folds = ({r["token"]: r[k] for r in best if r[k] > COST} for k in ("w0", "w1", "w2"))
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,6 +175,14 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return ToxicityModel(every, tail, _fit_curve(x, np.array([r["toxic"] for r in seen], float)))
 
 
+def _rate(text: str | None, words: _WordScores, model: ToxicityModel) -> tuple[float, list[tuple[int, int, float]]]:
+    """Score of a text and its significant segments."""
+    found = _evidence(*_segments(text, words), model.tail)
+    slope, offset = model.curve
+    x = slope * sum(e for *_, e in found) + offset
+    return 1 / (1 + math.exp(-max(-700.0, x))), found
+
+
 def toxicity(model: ToxicityModel, text: str | Column = "text") -> Column:
     """``score`` (0 to 1) and ``passages`` of a text column, as a struct.
 
@@ -189,14 +195,11 @@ def toxicity(model: ToxicityModel, text: str | Column = "text") -> Column:
     @F.arrow_udf("score double, passages array<struct<first int, end int, evidence double>>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = _WordScores(model.weights)
-        slope, offset = model.curve
         for texts in batches:
             out = []
             for t in texts:
-                found = _evidence(*_segments(t.as_py(), words), model.tail)
-                x = slope * sum(e for *_, e in found) + offset
-                out.append({"score": 1 / (1 + math.exp(-max(-700.0, x))),
-                            "passages": [{"first": a, "end": b, "evidence": e} for a, b, e in found]})
+                rated, found = _rate(t.as_py(), words, model)
+                out.append({"score": rated, "passages": [{"first": a, "end": b, "evidence": e} for a, b, e in found]})
             yield pa.array(out, kind)
 
     return score(text)
@@ -222,3 +225,31 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> Da
     rows = docs.select(F.struct("*").alias("row"))
     return (rows.withColumn("found", toxicity(model, F.col("row.text")))
             .where(F.col("found.score") < threshold).select("row.*"))
+
+
+def toxic_passages(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """The passages that make documents score ``threshold`` or more, in their own words.
+
+    Columns: ``doc_id``, ``passage_no`` (from 1, by position), ``start_char`` and
+    ``end_char`` (characters of the text, end exclusive), ``passage`` and the
+    document's ``score``. Texts without a significant passage, null and empty
+    ones have no row. A repeated row counts once. Labels of null texts teach nothing.
+    """
+    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
+    model = train(texts, labels.where(~held_out()))
+    fields = [("passage_no", pa.int64()), ("start_char", pa.int64()), ("end_char", pa.int64()), ("passage", pa.string()), ("score", pa.float64())]
+
+    @F.arrow_udf("array<struct<passage_no long, start_char long, end_char long, passage string, score double>>")
+    def passages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words = _WordScores(model.weights)
+        for batch in batches:
+            out = []
+            for text in batch.to_pylist():
+                score, found = _rate(text, words, model)
+                places = [w.span() for w in re.finditer(r"\S+", text)] if found and score >= threshold else []
+                spans = [(places[a][0], places[b - 1][1]) for a, b, _ in found] if places else []
+                out.append([{"passage_no": i, "start_char": a, "end_char": b, "passage": text[a:b], "score": score}
+                            for i, (a, b) in enumerate(spans, 1)])
+            yield pa.array(out, pa.list_(pa.struct(fields)))
+
+    return texts.select("doc_id", F.inline(passages("text"))).distinct()
