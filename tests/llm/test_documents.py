@@ -256,6 +256,19 @@ def test_license_notices_without_the_word(spark):
     assert {r.doc_id: r.families for r in licenses.scan_licenses(table).collect()} == dict(enumerate(lines.values()))
 
 
+def test_license_fields_of_package_files(spark):
+    lines = {'"license": "MIT"': ["mit"], "License: Apache-2.0": ["apache-2.0"], 'license = "BSD-3-Clause"': ["bsd"], "License: GPLv3": ["gpl"],
+             "MIT licensed": ["mit"], "license: MPL-2.0": ["mpl-2.0"], "She has a license from MIT.": [], "License: ask the owner": []}
+    table = spark.createDataFrame([(i, f"name: thing\n{line}\nauthors: some") for i, line in enumerate(lines)], "doc_id long, text string")
+    found = {r.doc_id: r.families for r in licenses.scan_licenses(table).collect()}
+    assert [found[i] for i in sorted(found)] == list(lines.values())
+
+
+def test_limit_of_the_unknown_class_parts_right_from_wrong():
+    assert licenses._best_limit([(0.9, True), (0.8, True), (0.5, False), (0.4, True)]) == 0.65
+    assert licenses._best_limit([(0.9, False)]) == licenses._best_limit([]) == 1.0
+
+
 def test_every_known_license_notice_is_looked_at():
     assert all(re.search(licenses.CUES, t) for family, notices in licenses.NOTICES.items() if family != "unknown" for t in notices)
     assert not re.search(licenses.CUES, "Er kam mit dem Zug in die Stadt.")

@@ -13,10 +13,13 @@ larger than the notices, joined to the paragraphs' own.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import chain
 from operator import add, or_
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,8 +37,11 @@ STEMS = ("licen", "copyright", "permission", "redistribut", "domain", "reserved"
 #: Lines that a wrapped notice may take.
 RUN_LINES = 4
 GRAM_WORDS = 3
-LIKELY = 0.5
+#: Share of a notice's n-grams that a paragraph must hold, and how many of them at least.
 COVERED = 0.6
+COVERED_GRAMS = 3
+#: Parts that the table of notices is dealt into, each judged by a model that has not seen it.
+FOLDS = 4
 
 _WORDS = r"([\p{L}\p{N}]+)"
 
@@ -56,23 +62,52 @@ def word_grams(text: Column) -> Column:
     return F.array_distinct(_once(F.regexp_extract_all(F.lower(text), F.lit(_WORDS), 1), grams))
 
 
-def train(spark: SparkSession) -> tuple[DataFrame, list[str], list[float]]:
+def _best_limit(judged: list[tuple[float, bool]]) -> float:
+    """The probability from which a family is believed: the one that keeps most right answers and
+    fewest wrong ones, halfway to the next lower answer. ``judged`` holds probabilities and whether they were right."""
+    judged = sorted(judged, reverse=True)
+    best, kept, limit = 0, 0, 1.0
+    for (p, right), lower in zip(judged, [*(p for p, _ in judged[1:]), 0.0], strict=False):
+        kept += 1 if right else -1
+        if kept > best and lower < p:
+            best, limit = kept, (p + lower) / 2
+    return limit
+
+
+def calibrate(points: DataFrame, unknown: int, classifier: LogisticRegression) -> float:
+    """The limit for a family's probability, from examples (``label``, ``features``, ``fold``) held out of training in turn.
+
+    What a model takes for a notice counts as right if it is one of that family."""
+    def judge(fold: int) -> list[tuple[float, bool]]:
+        said = classifier.fit(points.where(F.col("fold") != fold)).transform(points.where(F.col("fold") == fold))
+        return [tuple(r) for r in said.where(F.col("prediction") != unknown).select(
+            F.array_max(vector_to_array("probability")), F.col("prediction") == F.col("label")).collect()]
+
+    with ThreadPoolExecutor(FOLDS) as side_by_side:
+        return _best_limit(list(chain.from_iterable(side_by_side.map(judge, range(FOLDS)))))
+
+
+def train(spark: SparkSession) -> tuple[DataFrame, list[str], list[float], float]:
     """The model as rows ``gram``, ``weights`` (by family) and ``notices`` (those that hold it), with
-    the families and their offsets. Its size is that of the table of notices."""
+    the families, their offsets and the probability from which a family is believed.
+    Its size is that of the table of notices."""
     families = list(NOTICES)
     notices = [(i, families.index(f), t) for i, (f, t) in enumerate((f, t) for f in families for t in NOTICES[f])]
     grams = (spark.createDataFrame(notices, "notice int, family int, text string")
              .select("notice", "family", word_grams(F.col("text")).alias("grams")).collect())
     names = sorted({g for r in grams for g in r["grams"]})
     place = {g: i for i, g in enumerate(names)}
-    points = [(float(r["family"]), SparseVector(len(names), {place[g]: len(r["grams"]) ** -0.5 for g in r["grams"]})) for r in grams]
-    fitted = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=60).fit(
-        spark.createDataFrame(points, ["label", "features"]).coalesce(1))
+    points = spark.createDataFrame(
+        [(float(r["family"]), SparseVector(len(names), {place[g]: len(r["grams"]) ** -0.5 for g in r["grams"]}), r["notice"] % FOLDS)
+         for r in grams], ["label", "features", "fold"]).coalesce(1)
+    classifier = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=60)
+    limit = calibrate(points, families.index("unknown"), classifier)
+    fitted = classifier.fit(points)
     weights = fitted.coefficientMatrix.toArray()
     held = {g: [(r["notice"], r["family"], len(r["grams"])) for r in grams if g in set(r["grams"])] for g in names}
     rows = [(g, [float(x) for x in weights[:, i]], held[g]) for i, g in enumerate(names)]
     table = spark.createDataFrame(rows, "gram string, weights array<double>, notices array<struct<notice int, family int, size int>>")
-    return table, families, [float(x) for x in fitted.interceptVector]
+    return table, families, [float(x) for x in fitted.interceptVector], limit
 
 
 def _speaks_of_rights(text: Column) -> Column:
@@ -96,7 +131,7 @@ def _runs(text: Column) -> Column:
 def classify_paragraphs(paragraphs: DataFrame) -> DataFrame:
     """``family`` and ``probability`` of each distinct ``paragraph``, by its digest ``key``; ``unknown`` where
     no family is likely or none of its notices is mostly there."""
-    model, families, offsets = train(paragraphs.sparkSession)
+    model, families, offsets, limit = train(paragraphs.sparkSession)
     grams = (paragraphs.select("key", "paragraph").dropDuplicates(["key"])
              .select("key", F.explode(word_grams(F.col("paragraph"))).alias("gram")).join(F.broadcast(model), "gram"))
     sums = grams.groupBy("key").agg(
@@ -106,9 +141,10 @@ def classify_paragraphs(paragraphs: DataFrame) -> DataFrame:
     likeliest = sums.select("key", best.alias("best"), reduce(add, odds).alias("all")).select(
         "key", F.col("best.family").alias("family"), (F.col("best.odds") / F.col("all")).alias("probability"))
     covered = (grams.select("key", F.explode("notices").alias("own")).groupBy("key", "own")
-               .agg((F.count(F.lit(1)) / F.col("own.size")).alias("covered"))
+               .agg(F.count(F.lit(1)).alias("held")).where(F.col("held") >= COVERED_GRAMS)
+               .withColumn("covered", F.col("held") / F.col("own.size"))
                .groupBy("key", F.col("own.family").alias("family")).agg(F.max("covered").alias("covered")))
-    sure = (F.col("probability") >= LIKELY) & (F.col("covered") >= COVERED)
+    sure = (F.col("probability") >= limit) & (F.col("covered") >= COVERED)
     return likeliest.join(covered, ["key", "family"], "left").select(
         "key", F.when(sure, F.get(F.lit(families), F.col("family"))).otherwise("unknown").alias("family"), "probability")
 
