@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from wellflow.llm.license_examples import NOTICES
 from wellflow.llm.rows import ROW_KEY, row_key
-from wellflow.session import materialize
 
 #: Words of rights and names of licences, one of which every notice holds; other paragraphs are not looked at.
 #: ``mit`` is a common word in German, so that name counts after ``under`` only.
@@ -161,7 +160,6 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", *row_key(), "text")
     spoken = (rows.where(_speaks_of_rights(F.col("text"))).select(*ROW_KEY, F.explode(_runs(F.col("text"))).alias("run"))
               .select(*ROW_KEY, "run.*", F.md5("run.paragraph").alias("key")))
-    spoken = materialize(spoken, "license_runs")  # few and short, and read twice below
     family, probability = F.coalesce("family", F.lit("unknown")), F.coalesce("probability", F.lit(0.0))
     known = spoken.join(classify_paragraphs(spoken), "key", "left").withColumns({"family": family, "probability": probability})
     # Runs are short, so only those that begin a few lines away can lie within or around one.
