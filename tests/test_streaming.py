@@ -119,3 +119,19 @@ def test_late_reports_behind_the_watermark_are_dropped(spark, scratch_dir):
         spark, landing, f"{scratch_dir}/job", delay="31 days").collect()}
     assert "2015-04-01" not in got
     assert got.get("2015-03-01") == 10 and got.get("2015-09-01") == 20
+
+
+def _batches(out: str) -> int:
+    import os
+    return len([n for n in os.listdir(f"{out}/checkpoint/commits") if n.isdigit()])
+
+
+def test_operator_totals_take_all_landed_files_in_one_merge(spark, data_root, scratch_dir):
+    src = f"{data_root}/odd"
+    landing, deliver = _staged(scratch_dir, src, "mt_well_production", 3)
+    for i in range(3):
+        deliver(i)
+    got = jobs.keep_operator_totals(spark, landing, f"{scratch_dir}/job")
+    want = montana.montana_operator_monthly_production(spark, src)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+    assert _batches(f"{scratch_dir}/job") == 1
