@@ -135,3 +135,17 @@ def test_operator_totals_take_all_landed_files_in_one_merge(spark, data_root, sc
     want = montana.montana_operator_monthly_production(spark, src)
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
     assert _batches(f"{scratch_dir}/job") == 1
+
+
+def test_delivered_rows_are_remembered_on_disk(spark, data_root, scratch_dir):
+    import glob
+    landing, deliver = _staged(scratch_dir, f"{data_root}/odd", "nd_production", 2)
+    deliver(0)
+    deliver(1)
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    jobs.suppress_duplicates(spark, landing, f"{scratch_dir}/job")
+    assert _batches(f"{scratch_dir}/job") == 1
+    # The memory-bound store keeps .delta files instead.
+    state = [f for f in glob.glob(f"{scratch_dir}/job/checkpoint/state/0/[0-9]*/**", recursive=True)]
+    assert any(f.endswith((".zip", ".changelog")) for f in state) and not any(f.endswith(".delta") for f in state)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
