@@ -149,3 +149,14 @@ def test_delivered_rows_are_remembered_on_disk(spark, data_root, scratch_dir):
     state = [f for f in glob.glob(f"{scratch_dir}/job/checkpoint/state/0/[0-9]*/**", recursive=True)]
     assert any(f.endswith((".zip", ".changelog")) for f in state) and not any(f.endswith(".delta") for f in state)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
+def test_report_stream_takes_all_landed_files_in_one_merge(spark, data_root, scratch_dir):
+    src = f"{data_root}/sf0.01"
+    landing, deliver = _staged(scratch_dir, src, "report_files", 3, sort_by="loaded_at")
+    for i in range(3):
+        deliver(i)
+    got = jobs.keep_report_store(spark, landing, f"{scratch_dir}/job")
+    want = reports.report_batch_merge(spark, src)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+    assert _batches(f"{scratch_dir}/job") == 1
