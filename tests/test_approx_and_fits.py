@@ -91,6 +91,19 @@ def test_hyperbolic_fit_and_forecast(spark):
     assert str(f[0].month) == "2013-01-01"
 
 
+def test_hyperbolic_fit_takes_many_wells_at_once(spark):
+    # Invented wells: one follows a curve exactly, one never declines, one has too few producing months.
+    start = pd.Timestamp(2010, 1, 1)
+    curve = {"W1": lambda t: round(9e6 / (1 + 0.5 * 0.1 * t) ** 2), "W2": lambda t: 500 + 10 * t, "W3": lambda t: 100 if t < 5 else 0}
+    rows = [(w, (start + pd.DateOffset(months=t)).date(), "ND", oil(t), 100, 10, 30) for w, oil in curve.items() for t in range(24)]
+    fits = decline.hyperbolic_fit(_well_month(spark, rows))
+    assert "FlatMapGroupsInPandas" not in fits._jdf.queryExecution().toString()  # a data frame for each well
+    got = {r.api_no: r for r in fits.collect()}
+    assert "W3" not in got and got["W1"].n == 24 and got["W1"].b == 0.5
+    assert abs(got["W1"].qi_bbl - 9e6) < 10 and abs(got["W1"].di_per_month - 0.1) < 1e-5
+    assert got["W1"].cum_oil_bbl == sum(curve["W1"](t) for t in range(24))
+
+
 def _invented_wells(spark, folder):
     from tables import MT_PRODUCTION, MT_WELL_DATA, by_position, write_text_table
     import random

@@ -5,8 +5,8 @@
   aggregates (``regr_slope``, ``regr_intercept``, ``regr_r2``), which combine
   partially before the shuffle.
 * ``hyperbolic_decline_eur`` - Arps hyperbolic curves fitted per well with
-  numpy inside ``applyInPandas`` (a well's history is a few hundred rows),
-  then estimated ultimate recovery down to an economic limit.
+  numpy from its months as one row (a few hundred values), many wells to a
+  batch, then estimated ultimate recovery down to an economic limit.
 * ``production_forecast`` - next twelve months of oil, gas and water per
   well from an exponential fit of its recent months, all as built-in
   expressions.
@@ -14,6 +14,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -74,62 +76,55 @@ def _arps_cum(qi: float, di: float, b: float, t: float) -> float:
 
 def _fit_one(t: np.ndarray, q: np.ndarray):
     """Best (qi, di, b) on the b grid: for fixed b the curve is linear in t after
-    the transform q^-b (b > 0) or ln q (b = 0)."""
+    the transform q^-b (b > 0) or ln q (b = 0). The lines of all b are fitted at once."""
+    lq, b = np.log(q), B_GRID[1:, None]
+    z = np.vstack([lq, np.exp(-b * lq)])
+    level, middle = z.mean(axis=1), t.mean()
+    away = t - middle
+    with np.errstate(all="ignore"):  # curves that do not exist are left out below
+        slope = (z - level[:, None]) @ away / (away @ away)
+        icpt = level - slope * middle
+        qi = np.append(np.exp(icpt[0]), np.where(icpt[1:] > 0, icpt[1:], np.nan) ** (-1.0 / B_GRID[1:]))
+        di = np.append(-slope[0], slope[1:] / (icpt[1:] * B_GRID[1:]))
+        drop = np.vstack([di[0] * t, np.log1p(b * di[1:, None] * t) / b])
+        err = np.sqrt(np.mean((lq - np.log(qi)[:, None] + drop) ** 2, axis=1))
     best = None
-    lq = np.log(q)
-    for b in B_GRID:
-        if b == 0:
-            slope, icpt = np.polyfit(t, lq, 1)
-            qi, di = float(np.exp(icpt)), float(-slope)
-        else:
-            z = q ** (-b)
-            slope, icpt = np.polyfit(t, z, 1)
-            if icpt <= 0:
-                continue
-            qi = float(icpt ** (-1.0 / b))
-            di = float(slope / (icpt * b))
-        if not np.isfinite(qi) or not np.isfinite(di) or di < 0:
-            continue
-        if b == 0:
-            pred = np.log(qi) - di * t
-        else:
-            pred = np.log(qi) - np.log1p(b * di * t) / b
-        err = float(np.sqrt(np.mean((lq - pred) ** 2)))
-        if best is None or err < best[3] - 1e-12:
-            best = (qi, di, float(b), err)
-    return best
+    for i in np.flatnonzero(np.isfinite(qi) & np.isfinite(di) & (di >= 0)):
+        if best is None or err[i] < err[best] - 1e-12:
+            best = i
+    return None if best is None else (float(qi[best]), float(di[best]), float(B_GRID[best]), float(err[best]))
+
+
+def _well_curve(months: np.ndarray, oil: np.ndarray, cum: float, limit_bbl: float) -> tuple | None:
+    """The columns of ``HYPERBOLIC_SCHEMA`` after ``n`` for one well's producing months, in order; None without a fit."""
+    t = (months - months[0]).astype(float)
+    best = _fit_one(t, oil)
+    if best is None:
+        return None
+    qi, di, b, err = best
+    t_now = float(t[-1])
+    q_now = qi if di == 0 else (qi * np.exp(-di * t_now) if b == 0 else qi / (1 + b * di * t_now) ** (1 / b))
+    reaches = bool(q_now <= limit_bbl or di > 0)
+    if q_now <= limit_bbl:
+        t_lim = t_now
+    elif not reaches:
+        t_lim = np.nan
+    elif b == 0:
+        t_lim = np.log(qi / limit_bbl) / di
+    else:
+        t_lim = ((qi / limit_bbl) ** b - 1.0) / (b * di)
+    remaining = _arps_cum(qi, di, b, t_lim) - _arps_cum(qi, di, b, t_now) if reaches else np.nan
+    return qi, di, b, cum, remaining, cum + remaining, t_lim - t_now, reaches, err
 
 
 def _hyperbolic(limit_bbl: float):
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("month")
-        api = pdf["api_no"].iloc[0]
-        pos = pdf[pdf["oil_bbl"] > 0]
-        cum = float(pdf["oil_bbl"].fillna(0).sum())
-        if len(pos) < 6:
-            return pd.DataFrame(columns=[f.name for f in HYPERBOLIC_SCHEMA.fields])
-        m = pd.to_datetime(pos["month"])
-        t = ((m.dt.year - m.dt.year.iloc[0]) * 12 + (m.dt.month - m.dt.month.iloc[0])).to_numpy(float)
-        best = _fit_one(t, pos["oil_bbl"].to_numpy(float))
-        if best is None:
-            return pd.DataFrame(columns=[f.name for f in HYPERBOLIC_SCHEMA.fields])
-        qi, di, b, err = best
-        t_now = float(t[-1])
-        q_now = qi if di == 0 else (qi * np.exp(-di * t_now) if b == 0 else qi / (1 + b * di * t_now) ** (1 / b))
-        reaches = bool(q_now <= limit_bbl or di > 0)
-        if q_now <= limit_bbl:
-            t_lim = t_now
-        elif not reaches:
-            t_lim = np.nan
-        elif b == 0:
-            t_lim = np.log(qi / limit_bbl) / di
-        else:
-            t_lim = ((qi / limit_bbl) ** b - 1.0) / (b * di)
-        remaining = _arps_cum(qi, di, b, t_lim) - _arps_cum(qi, di, b, t_now) if reaches else np.nan
-        return pd.DataFrame([{
-            "api_no": api, "n": len(pos), "qi_bbl": qi, "di_per_month": di, "b": b,
-            "cum_oil_bbl": cum, "remaining_bbl": remaining, "eur_bbl": cum + remaining,
-            "months_to_limit": t_lim - t_now, "reaches_limit": reaches, "rmse_log": err}])
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for wells in batches:
+            rows = []
+            for api, cum, months, oil in zip(wells["api_no"], wells["cum"], wells["months"], wells["oil"]):
+                if curve := _well_curve(months, oil, cum, limit_bbl):
+                    rows.append((api, len(oil), *curve))
+            yield pd.DataFrame(rows, columns=HYPERBOLIC_SCHEMA.fieldNames())
     return fit
 
 
@@ -140,8 +135,12 @@ def hyperbolic_fit(wm: DataFrame, limit_bbl: float = 10.0) -> DataFrame:
     never does, ``reaches_limit`` is false and the remaining volume, the EUR
     and the months to the limit are null.
     """
-    return (wm.select("api_no", "month", "oil_bbl")
-            .groupBy("api_no").applyInPandas(_hyperbolic(limit_bbl), HYPERBOLIC_SCHEMA))
+    month = F.year("month") * 12 + F.month("month")
+    producing = F.when(F.col("oil_bbl") > 0, F.struct(month.alias("month"), F.col("oil_bbl").cast("double").alias("oil")))
+    wells = wm.groupBy("api_no").agg(F.sum("oil_bbl").cast("double").alias("cum"), F.sort_array(F.collect_list(producing)).alias("series"))
+    return (wells.where(F.size("series") >= 6)
+            .select("api_no", "cum", F.col("series.month").alias("months"), F.col("series.oil").alias("oil"))
+            .mapInPandas(_hyperbolic(limit_bbl), HYPERBOLIC_SCHEMA))
 
 
 def hyperbolic_decline_eur(spark: SparkSession, data_dir: str) -> DataFrame:
