@@ -104,6 +104,14 @@ def test_hyperbolic_fit_takes_many_wells_at_once(spark):
     assert got["W1"].cum_oil_bbl == sum(curve["W1"](t) for t in range(24))
 
 
+def test_monthly_state_production_counts_wells_without_expanding_rows(spark):
+    day = dt.date(2015, 1, 1)
+    wm = _well_month(spark, [("W1", day, "ND", 5, 0, 0, 30), ("W2", day, "ND", 0, 0, 1, 30), ("W3", day, "ND", None, 7, 0, 30), ("W3", day, "MT", None, None, 0, 30)])
+    totals = analytics.monthly_state_production(spark, "", wm)
+    assert "Expand" not in totals._jdf.queryExecution().toString()
+    assert {r.state: (r.oil_bbl, r.wells, r.producing_wells) for r in totals.collect()} == {"ND": (5, 3, 2), "MT": (0, 1, 0)}
+
+
 def _invented_wells(spark, folder):
     from tables import MT_PRODUCTION, MT_WELL_DATA, by_position, write_text_table
     import random
