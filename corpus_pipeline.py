@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wellflow.llm import packing, pii, simhash, suffix_dedup, toxicity
 from wellflow.llm.queries import tokenizer_file
+from wellflow.llm.rows import ROW_KEY, row_key
 from wellflow.session import materialize
 from wellflow.tables import read_table
 
@@ -71,19 +72,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _text_tokens(made: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The number of tokens of each row's text, by row key. Only texts that ``known`` does not hold yet are encoded."""
+    if known is not None:
+        changed = materialize(made.select(*row_key()).join(known, ROW_KEY, "left_anti").distinct(), "changed_texts")
+        made = made.select("doc_id", "text", *row_key()).join(changed, ROW_KEY, "left_semi").select("doc_id", "text")
+    pieces = packing.token_pieces(made, tokenizer_file("word_bpe_49k.json"), 2048)
+    counts = materialize(pieces.groupBy(*ROW_KEY).agg(F.max(F.col("start") + F.col("length")).alias("tokens")), "text_tokens")
+    return counts if known is None else known.union(counts)
+
+
 def stage_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents, characters and tokens at the start and after each stage, to watch what each one removes.
 
-    Tokens are those that packing counts, with one end id a document. Packed
-    sequences hold ids instead of text, so their characters are null.
+    Tokens are those that packing counts, with one end id a document. A text is
+    encoded when it first appears, and again only after a stage has changed it.
+    Packed sequences hold ids instead of text, so their characters are null.
     """
-    def totals(step: int, name: str, made: DataFrame) -> DataFrame:
+    known, rows = None, []
+    for step, (name, made) in enumerate(after_each_stage(spark, sf_dir)):
         packed = "ids" in made.columns
-        pieces = made if packed else packing.token_pieces(made, tokenizer_file("word_bpe_49k.json"), 2048).drop("ids")
+        if not packed:
+            known = _text_tokens(made, known)
         whole = made.where("piece = 0") if packed else made
         size = F.lit(None) if packed else F.coalesce(F.sum(F.length("text")), F.lit(0))
         documents = whole.agg(F.count(F.lit(1)).alias("documents"), size.cast("long").alias("characters"))
-        tokens = pieces.agg(F.coalesce(F.sum("length"), F.lit(0)).alias("tokens"))
-        return documents.select(F.lit(step).alias("step"), F.lit(name).alias("stage"), "documents", "characters", tokens.scalar().alias("tokens"))
-
-    return reduce(DataFrame.union, [totals(i, name, made) for i, (name, made) in enumerate(after_each_stage(spark, sf_dir))])
+        counted = made.select(F.col("length").alias("tokens")) if packed else made.select(*row_key()).join(known, ROW_KEY)
+        tokens = counted.agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"))
+        rows.append(documents.select(F.lit(step).alias("step"), F.lit(name).alias("stage"), "documents", "characters", tokens.scalar().alias("tokens")))
+    return reduce(DataFrame.union, rows)

@@ -301,3 +301,21 @@ def test_pipeline_stages(spark, data_root):
     packed = corpus_pipeline.run(spark, folder)
     assert packed.count() > 0 and os.path.exists(folder)
     assert packed.where("octet_length(ids) = 4 * length").count() == packed.count()
+
+
+def test_stage_summary_encodes_only_texts_that_changed(spark, data_root, monkeypatch):
+    import corpus_pipeline
+    folder, encoded, pieces = f"{data_root}/odd", [], packing.token_pieces
+
+    def counting(docs, *args):
+        encoded.append(docs.count())
+        return pieces(docs, *args)
+
+    monkeypatch.setattr(packing, "token_pieces", counting)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("same", lambda spark, docs, folder: docs.where("doc_id % 2 = 0")),
+                                                    ("changed", lambda spark, docs, folder: docs.withColumn("text", F.expr("IF(doc_id % 4 = 0, text || ' x', text)")))])
+    summary = corpus_pipeline.stage_summary(spark, folder).orderBy("step").collect()
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    assert encoded[:2] == [docs.count(), 0] and encoded[2] <= docs.where("doc_id % 4 = 0").count()
+    for row, made in zip(summary, (docs, docs.where("doc_id % 2 = 0")), strict=False):
+        assert row.tokens == pieces(made, tokenizer_file("word_bpe_49k.json")).agg(F.sum("length")).first()[0]
