@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from wellflow.operators import reports as R
-from wellflow.sources.report_tree import scan_report_tree
+from wellflow.sources.report_tree import list_report_tree, scan_report_tree
 from wellflow.views import query_views
 
 
@@ -34,3 +34,20 @@ def test_query_views_rebinds_names(spark):
     b = spark.createDataFrame([(5,)], "x int")
     assert query_views(spark, {"t": a}, "SELECT count(*) AS n FROM t").first().n == 2
     assert query_views(spark, {"t": b}, "SELECT sum(x) AS s FROM t").first().s == 5
+
+
+def test_changed_files_are_read_without_looking_up_each_one(spark, scratch_dir):
+    # Invented reports in one folder, with a space and a plus in their names.
+    for i in range(40):
+        with open(f"{scratch_dir}/lease {i}+.csv", "w") as f:
+            f.write(f"text {i}")
+    paths = sorted(r.path for r in list_report_tree(spark, scratch_dir).collect())
+    spark.sparkContext.setJobGroup("lookup", "reading by name")
+    try:
+        texts = scan_report_tree(spark, scratch_dir, files=paths[:35])
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("lookup")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert texts.count() == 35
+    one = scan_report_tree(spark, scratch_dir, files=[p for p in paths if "lease%207+" in p or "lease 7+" in p])
+    assert [(r.source_file, r.body) for r in one.collect()] == [("lease 7+.csv", "text 7")]
