@@ -269,6 +269,13 @@ def test_limit_of_the_unknown_class_parts_right_from_wrong():
     assert licenses._best_limit([(0.9, False)]) == licenses._best_limit([]) == 1.0
 
 
+def test_license_model_is_fitted_once(spark, monkeypatch):
+    table, *rest = licenses.train(spark)
+    monkeypatch.setattr(licenses, "LogisticRegression", None)
+    again, *same = licenses.train(spark)
+    assert same == rest and again.collect() == table.collect()
+
+
 def test_every_known_license_notice_is_looked_at():
     assert all(re.search(licenses.CUES, t) for family, notices in licenses.NOTICES.items() if family != "unknown" for t in notices)
     assert not re.search(licenses.CUES, "Er kam mit dem Zug in die Stadt.")

@@ -87,10 +87,22 @@ def calibrate(points: DataFrame, unknown: int, classifier: LogisticRegression) -
         return _best_limit(list(chain.from_iterable(side_by_side.map(judge, range(FOLDS)))))
 
 
+#: The fitted model, once there is one: every scan of the process uses the same table of notices.
+_fitted: list[tuple[list[tuple], list[str], list[float], float]] = []
+
+
 def train(spark: SparkSession) -> tuple[DataFrame, list[str], list[float], float]:
     """The model as rows ``gram``, ``weights`` (by family) and ``notices`` (those that hold it), with
     the families, their offsets and the probability from which a family is believed.
-    Its size is that of the table of notices."""
+    Its size is that of the table of notices. Fitting takes hundreds of small jobs, so it is done once in a process."""
+    if not _fitted:
+        _fitted.append(_fit(spark))
+    rows, families, offsets, limit = _fitted[0]
+    table = spark.createDataFrame(rows, "gram string, weights array<double>, notices array<struct<notice int, family int, size int>>")
+    return table, families, offsets, limit
+
+
+def _fit(spark: SparkSession) -> tuple[list[tuple], list[str], list[float], float]:
     families = list(NOTICES)
     notices = [(i, families.index(f), t) for i, (f, t) in enumerate((f, t) for f in families for t in NOTICES[f])]
     grams = (spark.createDataFrame(notices, "notice int, family int, text string")
@@ -106,8 +118,7 @@ def train(spark: SparkSession) -> tuple[DataFrame, list[str], list[float], float
     weights = fitted.coefficientMatrix.toArray()
     held = {g: [(r["notice"], r["family"], len(r["grams"])) for r in grams if g in set(r["grams"])] for g in names}
     rows = [(g, [float(x) for x in weights[:, i]], held[g]) for i, g in enumerate(names)]
-    table = spark.createDataFrame(rows, "gram string, weights array<double>, notices array<struct<notice int, family int, size int>>")
-    return table, families, [float(x) for x in fitted.interceptVector], limit
+    return rows, families, [float(x) for x in fitted.interceptVector], limit
 
 
 def _speaks_of_rights(text: Column) -> Column:
