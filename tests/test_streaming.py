@@ -121,6 +121,23 @@ def test_late_reports_behind_the_watermark_are_dropped(spark, scratch_dir):
     assert got.get("2015-03-01") == 10 and got.get("2015-09-01") == 20
 
 
+def test_late_report_state_has_no_more_parts_than_tasks_run_at_once(spark, scratch_dir):
+    import os
+    landing = f"{scratch_dir}/landing"
+    # Invented reports.
+    reports = [("w1", "f", "01/31/2015", "5", "1", "0"), ("w2", "f", "02/28/2015", " 7 ", "x", None)]
+    spark.createDataFrame(reports, "API_WELLNO string, ST_FMTN_CD string, rpt_date string, BBLS_OIL_COND string, MCF_GAS string, "
+                                   "BBLS_WTR string").write.parquet(f"{landing}/mt_well_production.parquet")
+    before, cores = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 3))
+    try:
+        jobs.keep_late_report_windows(spark, landing, f"{scratch_dir}/job")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 3)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([n for n in os.listdir(f"{scratch_dir}/job/checkpoint/state/0") if n.isdigit()]) == cores
+
+
 def _batches(out: str) -> int:
     import os
     return len([n for n in os.listdir(f"{out}/checkpoint/commits") if n.isdigit()])
