@@ -39,6 +39,14 @@ def test_large_files_are_split_unless_cells_hold_line_breaks(spark, scratch_dir)
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_quotes_are_counted_in_any_text(spark, scratch_dir):
+    # Invented lines: letters of several bytes, and quotes that open and close on one line.
+    write(f"{scratch_dir}/even.csv", 'a,"é ""ü"" 漢"\n\n"",b\n')
+    write(f"{scratch_dir}/odd.csv", 'a,"é\nü"\n')
+    found = cells_hold_line_breaks(spark, f"{scratch_dir}/*.csv")
+    assert {f.rsplit("/", 1)[1]: broken for f, broken in found.items()} == {"even.csv": False, "odd.csv": True}
+
+
 def test_records_that_do_not_fit_are_kept_as_read(spark, scratch_dir):
     # Invented records with too few, the right number of and too many fields.
     for name, breaks in (("lines", " "), ("breaks", "\n")):

@@ -33,7 +33,7 @@ def cells_hold_line_breaks(spark: SparkSession, path: str) -> dict[str, bool]:
     its lines unless a cell is open at the line's end. The files are read as
     plain lines, which Spark does in parallel however large a file is.
     """
-    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
     files = spark.read.text(path).groupBy(F.col("_metadata.file_path").alias("file")).agg(F.max(quotes % 2 == 1).alias("open"))
     return {unquote(r["file"]): r["open"] for r in files.collect()}
 
