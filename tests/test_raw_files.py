@@ -6,6 +6,7 @@ import os
 
 from wellflow.plans import controls, montana, reports, texas, warehouse
 from wellflow.plans.texas import LEASE_CYCLE_COLUMNS
+from wellflow.sinks.tables import sink_csv
 from wellflow.sources.files import cells_hold_line_breaks, scan_csv, scan_headerless, scan_records
 from wellflow.tables import counted, read_table, row_count
 
@@ -39,6 +40,13 @@ def test_large_files_are_split_unless_cells_hold_line_breaks(spark, scratch_dir)
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_large_tables_with_line_breaks_are_read_by_several_tasks(spark, scratch_dir):
+    rows = [(str(i), f"a\n{i}") for i in range(1000)]  # invented cells with line breaks
+    sink_csv(spark.createDataFrame(rows, "id string, name string").coalesce(1), f"{scratch_dir}/t.csv", header=True, rows_per_file=300)
+    assert len([f for f in os.listdir(f"{scratch_dir}/t.csv") if f.endswith(".csv")]) == 4
+    assert sorted(tuple(r) for r in scan_csv(spark, f"{scratch_dir}/t.csv").collect()) == sorted(rows)
+
+
 def test_quotes_are_counted_in_any_text(spark, scratch_dir):
     # Invented lines: letters of several bytes, and quotes that open and close on one line.
     write(f"{scratch_dir}/even.csv", 'a,"é ""ü"" 漢"\n\n"",b\n')
