@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from wellflow.plans import controls, montana, reports, texas, warehouse
 from wellflow.plans.texas import LEASE_CYCLE_COLUMNS
+from wellflow.session import checkpoint_dir
 from wellflow.sinks.tables import sink_csv
 from wellflow.sources.files import cells_hold_line_breaks, scan_csv, scan_headerless, scan_records
 from wellflow.tables import counted, read_table, row_count
@@ -101,3 +103,17 @@ def test_join_totals_equal_the_joins(spark, data_root):
         production = read_table(spark, folder, "ca_gas_production")
         assert totals["california"][:2] == (production.count(), production.join(read_table(spark, folder, "ca_gas_wells"), "PWT__ID", "left_anti").count())
         assert all(rows >= lost and joined >= rows - lost for rows, lost, joined in totals.values())
+
+
+def test_raw_tables_are_counted_while_they_are_written(spark, scratch_dir):
+    # Invented wells: empty and blank cells, a repeated row, a cell with a line break, and a file with a header only.
+    write(f"{scratch_dir}/Alaska/tblWellMaster.txt", 'API_WellNo,OpNo\n1," "\n1," "\n,\n2,"a\nb"\n')
+    write(f"{scratch_dir}/New_Mexico/AllWells.txt", "API,OPERATOR,WELL_NAME\n")
+    for _ in range(2):  # a second load replaces the tables
+        totals = warehouse.load_raw_state_files(spark, scratch_dir, "wellflow_counted_test")
+        assert [tuple(r) for r in totals.collect()] == [("alaska_master", 4, 2, 6), ("new_mexico_all", 0, 3, 0)]
+        assert totals.inputFiles() == []  # nothing is read again for the totals
+        assert sorted(tuple(r) for r in spark.table("wellflow_counted_test.alaska_master").na.fill("").collect()) == [
+            ("", ""), ("1", " "), ("1", " "), ("2", "a\nb")]
+        assert spark.table("wellflow_counted_test.new_mexico_all").columns == ["API", "OPERATOR", "WELL_NAME"]
+    assert not glob.glob(f"{checkpoint_dir(spark).removeprefix('file:')}/wellflow/new_mexico_all-*")  # nor is a copy kept

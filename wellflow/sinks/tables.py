raw_state_files_load: count tables while they are written

Symptom: Loading the raw state files read every row twice more after parsing it: to copy it into the managed table and to count its filled cells.
Evidence: On 0.01 GB of tables the job read 3,024,022 rows and took 1634 and 2158 JVM CPU seconds and 98 and 130 GC seconds per input GB in two runs; each table had a Parquet copy and two scans of that copy.
Fix: Parsed rows go straight into the managed table, and rows and filled cells are counted in that same write. sink_table keeps its readable copy unless the caller leaves it out.
Effect: at 1 GB of input CPU 2036 -> 1475 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.14 -> 13.75 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10443 -> 6296 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 97.13 -> 82.73 GB, longest task 66 -> 35 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 2389 -> 1491 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.21 -> 13.77 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -31,14 +31,16 @@ CSV_READ_OPTIONS = {
 }
 
 
-def sink_table(df: DataFrame, name: str) -> DataFrame:
+def sink_table(df: DataFrame, name: str, keep_rows: bool = True) -> DataFrame:
     """Replaces managed table ``database.table`` by the rows of ``df`` and returns them.
 
     ``df`` runs once, into files of its own, which the returned rows are read
     from. They stay readable while later runs replace the table, until
     intermediate results expire (see ``wellflow.session.materialize``).
+    Callers that only need the table leave out that copy with ``keep_rows``
+    false: ``df`` then runs straight into the table and is returned as it is.
     """
-    rows = materialize(df, name.split(".")[1])
+    rows = materialize(df, name.split(".")[1]) if keep_rows else df
     replace_table(rows, name)
     return rows
 
